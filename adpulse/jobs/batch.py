@@ -237,3 +237,24 @@ def url_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows computed from bronze, without writing them."""
     return inputs.silver(spark, data_dir)
+
+
+def user_ip_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped into components linked by shared addresses."""
+    from adpulse.operators.graph import user_ip_components as components
+
+    return components(inputs.silver_no_url(spark, data_dir))
+
+
+def ctr_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click probability of held-out impressions from a model fitted on earlier days."""
+    from adpulse.operators.models import ctr_model as fit_and_score
+
+    return fit_and_score(inputs.silver(spark, data_dir))
+
+
+def bot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses clustered by behaviour, with the click-bot cluster marked."""
+    from adpulse.operators.models import bot_clusters as cluster
+
+    return cluster(inputs.silver_no_url(spark, data_dir))

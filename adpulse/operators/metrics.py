@@ -11,16 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-IS_IMP = F.col("event_type") == "impression"
-IS_CLICK = F.col("event_type") == "click"
+
+def is_impression() -> Column:
+    return F.col("event_type") == "impression"
+
+
+def is_click() -> Column:
+    return F.col("event_type") == "click"
 
 
 def impressions() -> Column:
-    return F.count_if(IS_IMP).alias("impressions")
+    return F.count_if(is_impression()).alias("impressions")
 
 
 def clicks() -> Column:
-    return F.count_if(IS_CLICK).alias("clicks")
+    return F.count_if(is_click()).alias("clicks")
 
 
 def ctr(clicks_col: str = "clicks", imps_col: str = "impressions") -> Column:
@@ -30,7 +35,7 @@ def ctr(clicks_col: str = "clicks", imps_col: str = "impressions") -> Column:
 
 def reach() -> Column:
     """Distinct non-NULL users among impressions."""
-    return F.count_distinct(F.when(IS_IMP, F.col("user_id"))).alias("reach")
+    return F.count_distinct(F.when(is_impression(), F.col("user_id"))).alias("reach")
 
 
 def ad_counts(silver: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def hourly_ad_metrics(silver: DataFrame) -> DataFrame:
 
 def daily_reach(silver: DataFrame) -> DataFrame:
     agg = (
-        silver.filter(IS_IMP)
+        silver.filter(is_impression())
         .groupBy("event_date", "ad_id")
         .agg(F.count("*").alias("impressions"), F.count_distinct("user_id").alias("reach"))
     )
@@ -142,9 +147,9 @@ def clicks_without_impressions(silver: DataFrame) -> DataFrame:
     agg = silver.groupBy("ad_id").agg(
         impressions(),
         clicks(),
-        F.count_distinct(F.when(IS_CLICK, F.col("user_id"))).alias("users"),
-        F.min(F.when(IS_CLICK, F.col("timestamp"))).alias("first_click"),
-        F.max(F.when(IS_CLICK, F.col("timestamp"))).alias("last_click"),
+        F.count_distinct(F.when(is_click(), F.col("user_id"))).alias("users"),
+        F.min(F.when(is_click(), F.col("timestamp"))).alias("first_click"),
+        F.max(F.when(is_click(), F.col("timestamp"))).alias("last_click"),
     )
     return agg.filter((F.col("impressions") == 0) & (F.col("clicks") > 0)).select(
         "ad_id", "clicks", "users", "first_click", "last_click"
@@ -154,7 +159,7 @@ def clicks_without_impressions(silver: DataFrame) -> DataFrame:
 def frequency_distribution(silver: DataFrame) -> DataFrame:
     """Users per (ad, k): how many users saw the ad exactly k times."""
     per_user = (
-        silver.filter(IS_IMP & F.col("user_id").isNotNull())
+        silver.filter(is_impression() & F.col("user_id").isNotNull())
         .groupBy("ad_id", "user_id")
         .agg(F.count("*").alias("impressions_per_user"))
     )
@@ -163,7 +168,7 @@ def frequency_distribution(silver: DataFrame) -> DataFrame:
 
 def frequency_cap_violations(silver: DataFrame, cap: int = 10) -> DataFrame:
     agg = (
-        silver.filter(IS_IMP & F.col("user_id").isNotNull())
+        silver.filter(is_impression() & F.col("user_id").isNotNull())
         .groupBy("event_date", "user_id", "ad_id")
         .agg(
             F.count("*").alias("impressions"),
