@@ -19,8 +19,9 @@ SELECT ad_id,
        CAST(SUM(clicks) AS BIGINT) AS clicks,
        try_divide(CAST(SUM(clicks) AS DOUBLE), CAST(SUM(impressions) AS DOUBLE)) AS ctr
 FROM gold
-WHERE event_date BETWEEN :date_from AND :date_to
-  AND (NOT :one_ad OR ad_id = :ad_id)
+WHERE (:date_from IS NULL OR event_date >= :date_from)
+  AND (:date_to IS NULL OR event_date <= :date_to)
+  AND (:ad_id IS NULL OR ad_id = :ad_id)
 GROUP BY ad_id
 """
 
@@ -39,13 +40,12 @@ def ad_range_report(
 ) -> DataFrame:
     """The dashboard query over the registered ``gold`` view.
 
-    Open ends of the date range take the first and last calendar dates,
-    and no ad id means all ads; every parameter is bound as a literal.
+    A missing date leaves that end of the range open and no ad id means
+    all ads; every parameter is bound as a literal.
     """
     args = {
-        "date_from": date_from or dt.date.min,
-        "date_to": date_to or dt.date.max,
-        "one_ad": ad_id is not None,
-        "ad_id": ad_id if ad_id is not None else "",
+        "date_from": date_from,
+        "date_to": date_to,
+        "ad_id": ad_id,
     }
     return spark.sql(AD_RANGE_SQL, args=args)
