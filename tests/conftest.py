@@ -43,8 +43,10 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
+    # spark.checkpoint.dir is fixed at start-up; without one, point the
+    # context at a fresh local folder, which the jobs then use.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
