@@ -62,20 +62,17 @@ def gold_build(silver: DataFrame) -> DataFrame:
     )
 
 
-def write_by_date(df: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_by_date(df: DataFrame, path: str) -> None:
     """Write a layer partitioned by ``event_date``, replacing only written dates.
 
-    Rows are clustered by date first so each task writes few files.
+    The rebalance hint clusters rows by date, so a task writes few files, and
+    lets adaptive execution split a date with many rows over many tasks; a
+    plain repartition by date would send a whole day to one task.
     """
-    out = df.repartition(partitions, "event_date") if partitions else df.repartition("event_date")
     (
-        out.write.mode("overwrite")
+        df.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(path)
     )
-
-
-def read_by_date(spark, path: str) -> DataFrame:
-    """Read a date-partitioned layer; filters on event_date prune partitions."""
-    return spark.read.parquet(path)

@@ -112,14 +112,15 @@ def write_kafka_topic(
 def write_topic_files(messages: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS) -> None:
     """Store ``key``/``value`` rows as a topic folder, one sub-folder per partition.
 
-    Rows are shuffled once by partition number so each task writes whole
-    partitions. The write is a single job: Spark's commit protocol makes a
+    Rows are shuffled once, clustered by partition number so each task writes
+    few files; adaptive execution splits a partition that holds a large share
+    of the messages (one hot key) over several tasks. The write is a single job: Spark's commit protocol makes a
     failed task's files invisible, so a message is written once or the job
     fails.
     """
     out = messages.select("key", "value").withColumn("partition", key_partition("key", partitions))
     (
-        out.repartition(partitions, "partition")
+        out.hint("rebalance", "partition")
         .write.mode("errorifexists")
         .partitionBy("partition")
         .parquet(path)
