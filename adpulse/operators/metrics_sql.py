@@ -11,21 +11,21 @@ the tests compare the two on the stored tables.
 _WS = r"[ \t\n\r\f\v]"
 
 
-def _blank(col: str) -> str:
+def blank_sql(col: str) -> str:
     return f"({col} IS NULL OR regexp_matches({col}, '^{_WS}*$'))"
 
 
-def _norm(col: str) -> str:
+def norm_sql(col: str) -> str:
     return f"lower(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g'))"
 
 
 # Silver events without URL parts: valid rows, the earliest copy per event id.
 SILVER_EVENTS_SQL = f"""
-SELECT event_id, user_id, ad_id, {_norm('event_type')} AS event_type, site_url,
-       CASE WHEN {_blank('device_os')} THEN 'unknown'
-            WHEN {_norm('device_os')} = 'pc' THEN 'desktop'
-            WHEN {_norm('device_os')} IN ('ios', 'android') THEN 'mobile'
-            WHEN {_norm('device_os')} = 'tablet' THEN 'tablet'
+SELECT event_id, user_id, ad_id, {norm_sql('event_type')} AS event_type, site_url,
+       CASE WHEN {blank_sql('device_os')} THEN 'unknown'
+            WHEN {norm_sql('device_os')} = 'pc' THEN 'desktop'
+            WHEN {norm_sql('device_os')} IN ('ios', 'android') THEN 'mobile'
+            WHEN {norm_sql('device_os')} = 'tablet' THEN 'tablet'
             ELSE 'other' END AS device_class,
        ip_address, "timestamp", CAST("timestamp" AS DATE) AS event_date
 FROM (
@@ -35,8 +35,8 @@ FROM (
                event_type ASC NULLS FIRST, site_url ASC NULLS FIRST, device_os ASC NULLS FIRST,
                ip_address ASC NULLS FIRST) AS rn
   FROM ad_log
-  WHERE NOT {_blank('event_id')} AND NOT {_blank('ad_id')} AND "timestamp" IS NOT NULL
-    AND {_norm('event_type')} IN ('impression', 'click')
+  WHERE NOT {blank_sql('event_id')} AND NOT {blank_sql('ad_id')} AND "timestamp" IS NOT NULL
+    AND {norm_sql('event_type')} IN ('impression', 'click')
 ) WHERE rn = 1
 """
 
@@ -187,17 +187,17 @@ FROM (
       ORDER BY "timestamp" ASC NULLS LAST, user_id ASC NULLS FIRST, ad_id ASC NULLS FIRST,
                event_type ASC NULLS FIRST, site_url ASC NULLS FIRST, device_os ASC NULLS FIRST,
                ip_address ASC NULLS FIRST) AS rn
-  FROM ad_log WHERE NOT {_blank('event_id')}
+  FROM ad_log WHERE NOT {blank_sql('event_id')}
 ) WHERE rn = 1
 """
 
 # Device class of every bronze row.
 DEVICE_CLASS_SQL = f"""
 SELECT event_id, device_os,
-       CASE WHEN {_blank('device_os')} THEN 'unknown'
-            WHEN {_norm('device_os')} = 'pc' THEN 'desktop'
-            WHEN {_norm('device_os')} IN ('ios', 'android') THEN 'mobile'
-            WHEN {_norm('device_os')} = 'tablet' THEN 'tablet'
+       CASE WHEN {blank_sql('device_os')} THEN 'unknown'
+            WHEN {norm_sql('device_os')} = 'pc' THEN 'desktop'
+            WHEN {norm_sql('device_os')} IN ('ios', 'android') THEN 'mobile'
+            WHEN {norm_sql('device_os')} = 'tablet' THEN 'tablet'
             ELSE 'other' END AS device_class
 FROM ad_log
 """
@@ -211,3 +211,135 @@ SELECT request_type, name, count(*) AS requests, count(exception) AS failures,
        sum(response_length) / count(*) AS avg_length
 FROM send_log GROUP BY request_type, name
 """
+
+# The URL rule of the silver layer: scheme://host, optional :port, path, ?query, #fragment.
+_URL = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([A-Za-z0-9.\-]+)(:[0-9]+)?(/[^?#]*)?(\?[^#]*)?(#.*)?$"
+# Four dot-separated decimal numbers of one to three digits.
+_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+
+
+def trim_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def ipv4_octets_sql(col: str) -> str:
+    """SQL list of the four numbers of a valid (trimmed) IPv4 text, else NULL."""
+    t = trim_sql(col)
+    parts = f"list_transform(string_split({t}, '.'), lambda x: TRY_CAST(x AS INTEGER))"
+    return (f"CASE WHEN regexp_matches({t}, '{_IPV4}') AND list_max({parts}) <= 255 "
+            f"THEN {parts} END")
+
+
+def url_parts_sql(source: str) -> str:
+    """SQL adding scheme, host, path, query, domain and subdomain to the rows of ``source``."""
+    ok = f"(site_url IS NOT NULL AND regexp_matches(site_url, '{_URL}') AND NOT regexp_matches(site_url, '{_WS}'))"
+    return f"""
+SELECT *,
+       CASE WHEN host IS NULL THEN NULL
+            WHEN is_ip THEN host
+            WHEN n_labels >= 3 AND last2 IN (SELECT suffix FROM domain_suffixes) THEN last3
+            ELSE last2 END AS domain
+FROM (
+  SELECT *, array_to_string(string_split(host, '.')[-2:], '.') AS last2,
+         array_to_string(string_split(host, '.')[-3:], '.') AS last3,
+         len(string_split(host, '.')) AS n_labels,
+         {ipv4_octets_sql('host')} IS NOT NULL AS is_ip
+  FROM (
+    SELECT *,
+           CASE WHEN {ok} THEN lower(regexp_extract(site_url, '{_URL}', 1)) END AS scheme,
+           CASE WHEN {ok} THEN lower(regexp_extract(site_url, '{_URL}', 2)) END AS host,
+           CASE WHEN {ok} THEN nullif(regexp_extract(site_url, '{_URL}', 4), '') END AS path,
+           CASE WHEN {ok} AND regexp_extract(site_url, '{_URL}', 5) <> ''
+                THEN substr(regexp_extract(site_url, '{_URL}', 5), 2) END AS query
+    FROM ({source})
+  )
+)
+"""
+
+
+def _with_subdomain(parts: str) -> str:
+    return f"""
+SELECT *, CASE WHEN length(host) - length(domain) - 1 > 0
+               THEN substr(host, 1, length(host) - length(domain) - 1) END AS subdomain
+FROM ({parts})
+"""
+
+
+_SILVER_COLUMNS = ("event_id, user_id, ad_id, event_type, site_url, domain, subdomain, device_class, "
+                   'ip_address, "timestamp", event_date')
+
+# Silver events with URL parts, in silver column order.
+SILVER_SQL = f"SELECT {_SILVER_COLUMNS} FROM ({_with_subdomain(url_parts_sql(SILVER_EVENTS_SQL))})"
+
+_WITH_FULL_SILVER = f"WITH silver AS ({SILVER_SQL})\n"
+
+# Gold counts per date, ad, domain and device class.
+GOLD_BUILD_SQL = _WITH_FULL_SILVER + """
+SELECT event_date, ad_id, domain, device_class,
+       count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks
+FROM silver GROUP BY event_date, ad_id, domain, device_class
+"""
+
+# URL parts of every bronze row.
+URL_DOMAIN_SQL = f"""
+SELECT event_id, site_url, scheme, host, path, query, domain, subdomain
+FROM ({_with_subdomain(url_parts_sql('SELECT * FROM ad_log'))})
+"""
+
+# Impressions, clicks, CTR, reach and ads per domain.
+DOMAIN_METRICS_SQL = _WITH_FULL_SILVER + """
+SELECT domain, impressions, clicks,
+       CASE WHEN impressions = 0 THEN NULL ELSE clicks / impressions END AS ctr, reach, ads
+FROM (
+  SELECT domain,
+         count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+         count(*) FILTER (WHERE event_type = 'click') AS clicks,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'impression') AS reach,
+         count(DISTINCT ad_id) AS ads
+  FROM silver GROUP BY domain
+)
+"""
+
+# The three ads with the most clicks on each domain.
+TOP_ADS_PER_DOMAIN_SQL = _WITH_FULL_SILVER + """
+SELECT domain, rank, ad_id, clicks, impressions,
+       CASE WHEN impressions = 0 THEN NULL ELSE clicks / impressions END AS ctr
+FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY domain
+                                    ORDER BY clicks DESC, impressions DESC, ad_id) AS INTEGER) AS rank
+  FROM (
+    SELECT domain, ad_id,
+           count(*) FILTER (WHERE event_type = 'click') AS clicks,
+           count(*) FILTER (WHERE event_type = 'impression') AS impressions
+    FROM silver WHERE domain IS NOT NULL GROUP BY domain, ad_id
+  )
+) WHERE rank <= 3
+"""
+
+# Each ad's daily counts next to those of the calendar day before.
+AD_DAILY_TREND_SQL = _WITH_SILVER + """
+, daily AS (
+  SELECT ad_id, event_date,
+         count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+         count(*) FILTER (WHERE event_type = 'click') AS clicks
+  FROM silver GROUP BY ad_id, event_date
+)
+SELECT d.ad_id, d.event_date, d.impressions, d.clicks,
+       coalesce(p.impressions, 0) AS prev_impressions, coalesce(p.clicks, 0) AS prev_clicks,
+       d.impressions - coalesce(p.impressions, 0) AS impressions_change,
+       d.clicks - coalesce(p.clicks, 0) AS clicks_change
+FROM daily d LEFT JOIN daily p
+  ON p.ad_id = d.ad_id AND p.event_date = d.event_date - INTERVAL 1 DAY
+"""
+
+# Gold summed by (date, domain, device class), (date, domain), date and overall.
+AD_BREAKDOWN_SQL = f"WITH gold AS ({GOLD_BUILD_SQL})\n" + """
+SELECT CAST(CASE grouping(event_date, domain, device_class)
+              WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
+       event_date, domain, device_class,
+       CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CASE WHEN sum(impressions) = 0 THEN NULL ELSE sum(clicks) / sum(impressions) END AS ctr
+FROM gold
+GROUP BY ROLLUP (event_date, domain, device_class)
+"""

@@ -1,4 +1,4 @@
-"""The metric queries against their plain-SQL statements, on stored and odd tables."""
+"""Queries against their plain-SQL statements, on stored and odd tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from adpulse.jobs import batch
+from adpulse.jobs import batch, layers
+from adpulse.operators import behaviour_sql, location_sql, quality_sql
 from adpulse.operators import metrics_sql as sql
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -28,6 +29,23 @@ CASES = {
     "dedup_events": (batch.dedup_events, sql.DEDUP_EVENTS_SQL, ["ad_log"]),
     "device_class": (batch.device_class, sql.DEVICE_CLASS_SQL, ["ad_log"]),
     "delivery_stats": (batch.delivery_stats, sql.DELIVERY_STATS_SQL, ["send_log"]),
+    "silver_build": (layers.silver_build, sql.SILVER_SQL, ["ad_log", "domain_suffixes"]),
+    "gold_build": (layers.gold_build, sql.GOLD_BUILD_SQL, ["ad_log", "domain_suffixes"]),
+    "url_domain": (batch.url_domain, sql.URL_DOMAIN_SQL, ["ad_log", "domain_suffixes"]),
+    "domain_metrics": (batch.domain_metrics, sql.DOMAIN_METRICS_SQL, ["ad_log", "domain_suffixes"]),
+    "top_ads_per_domain": (
+        batch.top_ads_per_domain, sql.TOP_ADS_PER_DOMAIN_SQL, ["ad_log", "domain_suffixes"]),
+    "ad_daily_trend": (batch.ad_daily_trend, sql.AD_DAILY_TREND_SQL, ["ad_log"]),
+    "ad_breakdown": (batch.ad_breakdown, sql.AD_BREAKDOWN_SQL, ["ad_log", "domain_suffixes"]),
+    "user_sessions": (batch.user_sessions, behaviour_sql.USER_SESSIONS_SQL, ["ad_log"]),
+    "double_clicks": (batch.double_clicks, behaviour_sql.DOUBLE_CLICKS_SQL, ["ad_log"]),
+    "click_attribution": (batch.click_attribution, behaviour_sql.CLICK_ATTRIBUTION_SQL, ["ad_log"]),
+    "ip_location": (batch.ip_location, location_sql.IP_LOCATION_SQL, ["ad_log", "ip_ranges"]),
+    "location_metrics": (batch.location_metrics, location_sql.LOCATION_METRICS_SQL, ["ad_log", "ip_ranges"]),
+    "subnet_activity": (batch.subnet_activity, location_sql.SUBNET_ACTIVITY_SQL, ["ad_log"]),
+    "bot_ips": (batch.bot_ips, location_sql.BOT_IPS_SQL, ["ad_log"]),
+    "bot_filtered_metrics": (batch.bot_filtered_metrics, location_sql.BOT_FILTERED_METRICS_SQL, ["ad_log"]),
+    "duplicate_report": (batch.duplicate_report, quality_sql.DUPLICATE_REPORT_SQL, ["ad_log"]),
 }
 
 
