@@ -1,4 +1,4 @@
-"""Plain SQL statement of the duplicate report, as the job in ``quality`` computes it."""
+"""Plain SQL statements of the duplicate report and the topic audits in ``quality``."""
 
 from adpulse.operators.metrics_sql import blank_sql
 
@@ -14,3 +14,33 @@ FROM (
   FROM ev GROUP BY event_id HAVING count(*) >= 2
 ) JOIN distinct_rows USING (event_id)
 """
+
+# Per topic partition: counts, offset range, missing and repeated offsets, out-of-order arrivals.
+OFFSET_AUDIT_SQL = """
+SELECT topic, partition, count(*) AS messages, count(DISTINCT "offset") AS distinct_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS repeated,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE "timestamp" < prev_ts) AS out_of_order
+FROM (
+  SELECT *, lag("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset", "timestamp") AS prev_ts
+  FROM ad_messages
+) GROUP BY topic, partition
+"""
+
+# The ten keys with the most messages, their share of all messages and of their partition.
+KEY_SKEW_SQL = """
+WITH per_key AS (
+  SELECT key, count(*) AS messages, min(partition) AS partition
+  FROM ad_messages WHERE key IS NOT NULL GROUP BY key
+), per_partition AS (
+  SELECT partition, count(*) AS n FROM ad_messages GROUP BY partition
+)
+SELECT CAST(row_number() OVER (ORDER BY k.messages DESC, k.key) AS INTEGER) AS rank,
+       k.key, k.partition, k.messages,
+       k.messages / (SELECT count(*) FROM ad_messages) AS share,
+       k.messages / p.n AS partition_share
+FROM per_key k JOIN per_partition p USING (partition)
+ORDER BY rank LIMIT 10
+"""

@@ -32,6 +32,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = s.astype("datetime64[us]")
         elif s.dtype == object and len(s.dropna()) and hasattr(s.dropna().iloc[0], "isoformat"):
             df[c] = pd.to_datetime(s).astype("datetime64[us]")
+        elif s.dtype == object and len(s.dropna()) and isinstance(s.dropna().iloc[0], (bytes, bytearray, memoryview)):
+            df[c] = s.map(lambda v: bytes(v) if v is not None else None)
     return df
 
 

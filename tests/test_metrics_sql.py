@@ -7,7 +7,7 @@ import os
 import pytest
 
 from adpulse.jobs import batch, layers
-from adpulse.operators import behaviour_sql, location_sql, quality_sql
+from adpulse.operators import behaviour_sql, location_sql, quality_sql, traffic_sql
 from adpulse.operators import metrics_sql as sql
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -46,6 +46,10 @@ CASES = {
     "bot_ips": (batch.bot_ips, location_sql.BOT_IPS_SQL, ["ad_log"]),
     "bot_filtered_metrics": (batch.bot_filtered_metrics, location_sql.BOT_FILTERED_METRICS_SQL, ["ad_log"]),
     "duplicate_report": (batch.duplicate_report, quality_sql.DUPLICATE_REPORT_SQL, ["ad_log"]),
+    "offset_audit": (batch.offset_audit, quality_sql.OFFSET_AUDIT_SQL, ["ad_messages"]),
+    "key_skew": (batch.key_skew, quality_sql.KEY_SKEW_SQL, ["ad_messages"]),
+    "traffic_profile": (batch.traffic_profile, traffic_sql.TRAFFIC_PROFILE_SQL, ["ad_messages"]),
+    "anomaly_alerts": (batch.anomaly_alerts, traffic_sql.ANOMALY_ALERTS_SQL, ["ad_log"]),
 }
 
 
