@@ -21,10 +21,12 @@ def test_approx_reach_is_close_to_exact(spark, data_root):
     exact = {r.ad_id: r.reach for r in silver.groupBy("ad_id").agg(reach().alias("reach")).collect()}
     got = {r.ad_id: r.reach for r in approx_reach(silver).collect()}
     assert set(got) <= set(exact)
-    # Every ad with an impression is estimated, within a few percent.
+    # Every ad reaching a user is estimated within a few percent; an ad whose
+    # impressions all lack a user reaches nobody.
     seen = [a for a, n in exact.items() if n >= 1]
-    assert set(seen) == set(got)
+    assert set(seen) <= set(got)
     assert max(abs(got[a] - exact[a]) / exact[a] for a in seen) <= 0.05
+    assert all(got[a] == 0 for a in set(got) - set(seen))
 
 
 def test_approx_daily_users_is_close_to_exact(spark, data_root):
