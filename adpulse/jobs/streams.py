@@ -89,9 +89,7 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kept_events(spark: SparkSession, data_dir: str, run: str) -> str:
     """Run the dedup stream into ``run``/kept; returns that path."""
     counted = ev.counted_events(topic_stream(spark, data_dir))
-    kept = ev.dedup_events_stream(counted)
-    _run(ev.start_append(kept, f"{run}/kept", f"{run}/kept-checkpoint", available_now=True,
-                         partition_by=["event_date"]))
+    _run(ev.start_first_arrival_dedup(counted, f"{run}/kept", f"{run}/kept-checkpoint", available_now=True))
     return f"{run}/kept"
 
 
@@ -111,8 +109,9 @@ def _windowed(spark: SparkSession, data_dir: str, name: str, aggregate, keys: li
     _run(query)
     wm = ev.final_watermark(query)
     kept = spark.read.schema(KEPT_SCHEMA).parquet(kept_path)
-    ev.close_open_windows(spark, f"{run}/sink", kept, aggregate, keys, wm, span_seconds, open_filter(wm))
-    return spark.read.parquet(f"{run}/sink")
+    ev.close_open_windows(spark, f"{run}/sink", f"{run}/closed", kept, aggregate, keys, wm,
+                          span_seconds, open_filter(wm))
+    return ev.read_windows(spark, f"{run}/sink", f"{run}/closed")
 
 
 def _start_after(seconds: int):
@@ -159,11 +158,11 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = kept.filter(F.col("timestamp") > F.lit(wm) - F.expr(f"INTERVAL {gap} SECONDS"))
     users = recent.select("user_id").distinct()
     ev.close_open_windows(
-        spark, f"{run}/sink", kept.join(users, "user_id", "left_semi"), ev.live_sessions,
-        ["user_id", "session_start"], wm, 10**9,
+        spark, f"{run}/sink", f"{run}/closed", kept.join(users, "user_id", "left_semi"),
+        ev.live_sessions, ["user_id", "session_start"], wm, 10**9,
         F.col("session_end") + F.expr(f"INTERVAL {gap} SECONDS") > F.lit(wm),
     )
-    return spark.read.parquet(f"{run}/sink")
+    return ev.read_windows(spark, f"{run}/sink", f"{run}/closed")
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

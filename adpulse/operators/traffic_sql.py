@@ -51,3 +51,10 @@ SELECT hour_start, events, CAST(s1 AS DOUBLE) / 24 AS baseline_mean,
 FROM windowed
 WHERE n = 24 AND (24 * events - s1) * (24 * events - s1) > 9 * (24 * s2 - s1 * s1)
 """
+
+# Messages per ten-second window of arrival time.
+STREAM_TRAFFIC_SQL = """
+SELECT to_timestamp(floor(epoch_us("timestamp") / 10000000) * 10) AS window_start,
+       count(*) AS messages, count(*) / 10.0 AS per_second
+FROM ad_messages GROUP BY 1
+"""

@@ -8,9 +8,10 @@ event time seen by ``DELAY``. Spark advances the watermark between
 micro-batches, so it never passes the rule's watermark and only late rows
 can be dropped.
 
-State is bounded by the watermark: windows, sessions and seen event ids
-are evicted once the watermark passes them. For large state configure the
-RocksDB state store provider on the cluster.
+State is bounded by the watermark: windows and sessions are evicted once
+the watermark passes them (for large state configure the RocksDB state
+store provider on the cluster). Repeated event ids are removed against the
+kept-events table itself, looking back only to the watermark horizon.
 
 A stream never ends by itself, so windows still open when a bounded replay
 stops are closed by ``close_open_windows``: the same aggregation runs as a
@@ -21,6 +22,7 @@ windows not yet written are appended.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +46,97 @@ def counted_events(messages: DataFrame) -> DataFrame:
     return judged.filter(~ahead).withColumn("event_date", F.to_date("timestamp"))
 
 
-def dedup_events_stream(counted: DataFrame, delay: str = DELAY) -> DataFrame:
-    """First arrival of each event id, with state kept only within the watermark."""
-    return (
-        counted.withWatermark("timestamp", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select(*KEPT_COLUMNS)
-    )
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _read_mark(spark: SparkSession, path: str) -> dt.datetime | None:
+    """The running greatest event time stored in a commit mark, if the mark exists."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return dt.datetime.fromtimestamp(int(text) / 1_000_000, dt.timezone.utc) if text else None
+
+
+def _write_mark(spark: SparkSession, path: str, newest: dt.datetime | None) -> None:
+    p, fs = _fs_path(spark, path)
+    micros = "" if newest is None else str(int(newest.timestamp() * 1_000_000))
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(micros.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def start_first_arrival_dedup(
+    counted: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool,
+    trigger: str = "10 seconds",
+    delay_seconds: int = 600,
+) -> StreamingQuery:
+    """Keep the first arrival of each event id in a table partitioned by event date.
+
+    Each micro-batch keeps, per event id, its earliest arrival (message time,
+    then partition, then offset), and drops ids already kept with an event
+    time inside the watermark horizon (the greatest event time of earlier
+    batches minus ``delay_seconds``); that lookup reads only the recent date
+    partitions, so the work per batch stays bounded. An id whose kept copy
+    lies behind the horizon may be kept again.
+
+    Batch ``n`` is written below ``event_date=D/batch_id=n`` through a staging
+    folder and then marked in ``_commits/n`` with the running greatest event
+    time; a replayed batch that is already marked writes nothing, so a
+    restart neither loses nor doubles rows.
+    """
+    from pyspark.sql import Window
+
+    spark = counted.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        mark = f"{path}/_commits/{batch_id}"
+        if _fs_path(spark, mark)[1].exists(_fs_path(spark, mark)[0]):
+            return
+        newest = _read_mark(spark, f"{path}/_commits/{batch_id - 1}") if batch_id > 0 else None
+        batch = batch.persist()
+        order = Window.partitionBy("event_id").orderBy("ingest_ts", "partition", "offset")
+        first = batch.withColumn("_rn", F.row_number().over(order)).filter("_rn = 1").drop("_rn")
+        if newest is not None:
+            horizon = newest - dt.timedelta(seconds=delay_seconds)
+            kept = spark.read.schema(counted.select(*KEPT_COLUMNS).schema).parquet(path).filter(
+                (F.col("event_date") >= F.lit(horizon.date())) & (F.col("timestamp") >= F.lit(horizon))
+            )
+            first = first.join(kept.select("event_id").distinct(), "event_id", "left_anti")
+        stage = f"{path}/_stage-{batch_id}-{uuid.uuid4().hex[:12]}"
+        first.select(*KEPT_COLUMNS).write.partitionBy("event_date").parquet(stage)
+        stage_p, fs = _fs_path(spark, stage)
+        for status in fs.listStatus(stage_p):
+            name = status.getPath().getName()
+            if not status.isDirectory() or not name.startswith("event_date="):
+                continue
+            target_p, _ = _fs_path(spark, f"{path}/{name}/batch_id={batch_id}")
+            if not fs.exists(target_p):
+                fs.mkdirs(target_p.getParent())
+                fs.rename(status.getPath(), target_p)
+        fs.delete(stage_p, True)
+        batch_newest = batch.agg(F.max("timestamp")).first()[0]
+        if batch_newest is not None and batch_newest.tzinfo is None:
+            batch_newest = batch_newest.replace(tzinfo=dt.timezone.utc)
+        candidates = [t for t in (newest, batch_newest) if t is not None]
+        _write_mark(spark, mark, max(candidates) if candidates else None)
+        batch.unpersist()
+
+    writer = counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def with_event_watermark(events: DataFrame, delay: str = DELAY) -> DataFrame:
@@ -145,9 +231,19 @@ def final_watermark(query: StreamingQuery) -> dt.datetime:
     return max(marks) if marks else epoch
 
 
+def _read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # a folder without data files yet
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return None
+
+
 def close_open_windows(
     spark: SparkSession,
     sink_path: str,
+    closed_path: str,
     kept_events: DataFrame,
     aggregate,
     keys: list[str],
@@ -155,23 +251,30 @@ def close_open_windows(
     lookback_seconds: int,
     still_open,
 ) -> None:
-    """Append the windows still open at the end of a bounded input.
+    """Write the windows still open at the end of a bounded input to ``closed_path``.
 
     ``kept_events`` is the stored kept-events table; only events newer than
     ``open_after - lookback_seconds`` (the span of one window) can belong to
     an open window, and the date filter prunes older partitions.
     ``still_open`` is a predicate on the aggregated rows; rows already in the
-    sink are left out, so closing twice appends nothing.
+    sink or in ``closed_path`` are left out, so closing twice adds nothing.
+    They go to their own folder because a streaming sink's folder is read
+    through its commit log, which would not list files written beside it.
     """
     since = open_after - dt.timedelta(seconds=lookback_seconds)
     recent = kept_events.filter(
         (F.col("event_date") >= F.lit(since.date())) & (F.col("timestamp") > F.lit(since))
     )
     rows = aggregate(recent).filter(still_open)
-    try:
-        written = spark.read.parquet(sink_path).select(*keys)
-        rows = rows.join(written, keys, "left_anti")
-    except Exception as exc:  # an empty sink has no files yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    rows.write.mode("append").parquet(sink_path)
+    for path in (sink_path, closed_path):
+        written = _read_if_any(spark, path)
+        if written is not None:
+            rows = rows.join(written.select(*keys), keys, "left_anti")
+    rows.write.mode("append").parquet(closed_path)
+
+
+def read_windows(spark: SparkSession, sink_path: str, closed_path: str) -> DataFrame:
+    """The windows a stream wrote, together with those closed at the end of its input."""
+    sink = spark.read.parquet(sink_path)
+    closed = _read_if_any(spark, closed_path)
+    return sink if closed is None else sink.unionByName(closed)

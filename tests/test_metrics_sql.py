@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from adpulse.jobs import batch, layers
+from adpulse.jobs import batch, layers, streams
 from adpulse.operators import behaviour_sql, location_sql, quality_sql, traffic_sql
 from adpulse.operators import metrics_sql as sql
 from tests.compare import assert_same_rows, duckdb_result
@@ -50,6 +50,7 @@ CASES = {
     "key_skew": (batch.key_skew, quality_sql.KEY_SKEW_SQL, ["ad_messages"]),
     "traffic_profile": (batch.traffic_profile, traffic_sql.TRAFFIC_PROFILE_SQL, ["ad_messages"]),
     "anomaly_alerts": (batch.anomaly_alerts, traffic_sql.ANOMALY_ALERTS_SQL, ["ad_log"]),
+    "stream_traffic": (streams.stream_traffic, traffic_sql.STREAM_TRAFFIC_SQL, ["ad_messages"]),
 }
 
 

@@ -41,3 +41,86 @@ def test_layers_refresh_equals_a_batch_rebuild_and_repeats_safely(spark, odd_dir
     assert _rows(streams.layers_refresh(spark, odd_dir, root), GOLD_COLUMNS) == expected
     assert _rows(streams.layers_refresh(spark, odd_dir, root), GOLD_COLUMNS) == expected
     assert _rows(streams.stream_gold_merge(spark, odd_dir), GOLD_COLUMNS) == expected
+
+
+def _replay(spark, data_dir):
+    """The stream rule replayed in plain Python over the validated messages.
+
+    Returns (must, every): ``must`` maps each event id that has to be counted
+    to the fields of its first arrival; ``every`` lists the fields of all
+    valid arrivals that are not set aside, copies and late ones included.
+    """
+    from datetime import timedelta
+
+    from adpulse.streaming.ingest import validated_rows
+
+    rows = validated_rows(inputs.messages(spark, data_dir)).filter("status = 'valid'").select(
+        "ingest_ts", "partition", "offset", "event_id", "ad_id", "event_type", "timestamp"
+    ).collect()
+    rows.sort(key=lambda r: (r.ingest_ts, r.partition, r.offset))
+    must, every, seen = {}, [], set()
+    newest = None
+    for r in rows:
+        if r.timestamp > r.ingest_ts + timedelta(seconds=300):
+            continue
+        late = newest is not None and r.timestamp < newest - timedelta(seconds=600)
+        every.append(r)
+        if r.event_id not in seen:
+            seen.add(r.event_id)
+            if not late:
+                must[r.event_id] = r
+        newest = r.timestamp if newest is None else max(newest, r.timestamp)
+    return must, every
+
+
+def _minute(t):
+    return t.replace(second=0, microsecond=0)
+
+
+def _ad_window(r):
+    return [(_minute(r.timestamp), r.ad_id)]
+
+
+def _sliding_windows(r):
+    from datetime import timedelta
+
+    return [_minute(r.timestamp) - timedelta(minutes=k) for k in range(5)]
+
+
+def _check_bounds(got, low, high):
+    for key, (lo_i, lo_c) in low.items():
+        assert key in got, key
+    for key, (i, c) in got.items():
+        lo_i, lo_c = low.get(key, (0, 0))
+        hi_i, hi_c = high.get(key, (0, 0))
+        assert lo_i <= i <= hi_i and lo_c <= c <= hi_c, (key, (i, c), (lo_i, lo_c), (hi_i, hi_c))
+
+
+def _count(events, keys_of):
+    out = {}
+    for r in events:
+        for key in keys_of(r):
+            i, c = out.get(key, (0, 0))
+            out[key] = (i + (r.event_type == "impression"), c + (r.event_type == "click"))
+    return out
+
+
+def test_windowed_stream_counts_stay_within_the_late_event_bounds(spark, odd_dir):
+    must, every = _replay(spark, odd_dir)
+    got = {(r.window_start, r.ad_id): (r.impressions, r.clicks)
+           for r in streams.stream_ad_metrics(spark, odd_dir).collect()}
+    _check_bounds(got, _count(must.values(), _ad_window), _count(every, _ad_window))
+
+    got = {r.window_start: (r.impressions, r.clicks)
+           for r in streams.stream_sliding_metrics(spark, odd_dir).collect()}
+    _check_bounds(got, _count(must.values(), _sliding_windows), _count(every, _sliding_windows))
+
+
+def test_stream_dedup_keeps_the_first_arrival_of_every_counted_event(spark, odd_dir):
+    must, every = _replay(spark, odd_dir)
+    kept = streams.stream_dedup(spark, odd_dir).collect()
+    positions = {(r.partition, r.offset) for r in kept}
+    for event in must.values():
+        assert (event.partition, event.offset) in positions, event.event_id
+    allowed = {r.event_id for r in every}
+    assert {r.event_id for r in kept} <= allowed
