@@ -343,3 +343,10 @@ SELECT CAST(CASE grouping(event_date, domain, device_class)
 FROM gold
 GROUP BY ROLLUP (event_date, domain, device_class)
 """
+
+# The dashboard's per-ad query over gold with the whole date range and all ads.
+GOLD_SQL_SQL = f"WITH gold AS ({GOLD_BUILD_SQL})\n" + """
+SELECT ad_id, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+       CASE WHEN sum(impressions) = 0 THEN NULL ELSE sum(clicks) / sum(impressions) END AS ctr
+FROM gold GROUP BY ad_id
+"""

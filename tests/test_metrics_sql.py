@@ -51,6 +51,7 @@ CASES = {
     "traffic_profile": (batch.traffic_profile, traffic_sql.TRAFFIC_PROFILE_SQL, ["ad_messages"]),
     "anomaly_alerts": (batch.anomaly_alerts, traffic_sql.ANOMALY_ALERTS_SQL, ["ad_log"]),
     "stream_traffic": (streams.stream_traffic, traffic_sql.STREAM_TRAFFIC_SQL, ["ad_messages"]),
+    "gold_sql": (layers.gold_sql, sql.GOLD_SQL_SQL, ["ad_log", "domain_suffixes"]),
 }
 
 
