@@ -78,42 +78,50 @@ def double_clicks(silver: DataFrame, within_seconds: int = DOUBLE_CLICK_SECONDS)
 def click_attribution(silver: DataFrame, within_seconds: int = ATTRIBUTION_SECONDS) -> DataFrame:
     """Each click with the last impression of the same user and ad before it.
 
-    An as-of join written as one sorted pass: impressions and clicks of a
-    (user, ad) are interleaved by time and each click takes the last
-    impression seen. To split hot pairs, rows are grouped by UTC day; an
-    impression is also copied into the next day, which covers the one-day
-    look-back, so each (user, ad, day) is solved on its own.
+    An as-of join written as sorted passes. Impressions and clicks of a
+    (user, ad) are cut into hour slices; inside a slice, rows ordered by time
+    (impressions before clicks at equal times) let each click take the last
+    impression seen. The latest impression of each earlier slice is carried
+    forward through a window over one summary row per slice, so a hot pair
+    never lands whole in one task and the look-back is not limited to a day
+    boundary. Equal impression times resolve to the smaller event id.
     """
-    ev = silver.filter(F.col("user_id").isNotNull())
-    day = time_chunk(F.col("timestamp"), 86400)
-    imps = ev.filter(F.col("event_type") == "impression").select(
+    ev = silver.filter(F.col("user_id").isNotNull() & F.col("event_type").isin("impression", "click"))
+    is_imp = F.col("event_type") == "impression"
+    rows = ev.select(
         "user_id",
         "ad_id",
         "timestamp",
-        F.lit(0).alias("_kind"),
-        F.struct(F.col("event_id").alias("id"), F.col("timestamp").alias("ts")).alias("_imp"),
-        F.lit(None).cast("string").alias("click_event_id"),
-        F.explode(F.array(day, day + 1)).alias("_day"),
+        F.when(is_imp, 0).otherwise(1).alias("_kind"),
+        F.when(is_imp, F.struct(F.col("event_id").alias("id"), F.col("timestamp").alias("ts"))).alias("_imp"),
+        F.when(~is_imp, F.col("event_id")).alias("click_event_id"),
+        time_chunk(F.col("timestamp"), 3600).alias("_chunk"),
     )
-    clicks = ev.filter(F.col("event_type") == "click").select(
-        "user_id",
-        "ad_id",
-        "timestamp",
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("struct<id:string,ts:timestamp>").alias("_imp"),
-        F.col("event_id").alias("click_event_id"),
-        day.alias("_day"),
-    )
-    both = imps.unionByName(clicks)
-    # Equal impression times resolve to the smaller event id: it sorts last.
+    key = ["user_id", "ad_id"]
+    # Within a slice: the last impression at or before each row.
     w = (
-        Window.partitionBy("user_id", "ad_id", "_day")
+        Window.partitionBy(*key, "_chunk")
         .orderBy(F.col("timestamp"), F.col("_kind"), F.col("_imp.id").desc_nulls_last())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    joined = both.withColumn("_last", F.last("_imp", ignorenulls=True).over(w)).filter(
-        F.col("_kind") == 1
+    local = rows.withColumn("_local", F.last("_imp", ignorenulls=True).over(w))
+    # Across slices: the latest impression of all earlier slices of the pair;
+    # the smallest (-time, id) is the latest time, then the smallest id.
+    newest = F.when(
+        F.col("_kind") == 0,
+        F.struct((-F.unix_micros(F.col("_imp.ts"))).alias("neg"), F.col("_imp.id").alias("id"),
+                 F.col("_imp.ts").alias("ts")),
+    )
+    per_slice = rows.groupBy(*key, "_chunk").agg(F.min(newest).alias("_best"))
+    wc = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_slice.select(*key, "_chunk", F.min("_best").over(wc).alias("_before"))
+    clicks = local.filter(F.col("_kind") == 1).join(carried, [*key, "_chunk"], "left")
+    last = F.coalesce(
+        F.col("_local"),
+        F.when(F.col("_before").isNotNull(),
+               F.struct(F.col("_before.id").alias("id"), F.col("_before.ts").alias("ts"))),
     )
+    joined = clicks.withColumn("_last", last)
     age = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("_last.ts"))) / F.lit(1_000_000.0)
     hit = F.col("_last").isNotNull() & (age <= within_seconds)
     return joined.select(
