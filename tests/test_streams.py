@@ -55,7 +55,7 @@ def _replay(spark, data_dir):
     from adpulse.streaming.ingest import validated_rows
 
     rows = validated_rows(inputs.messages(spark, data_dir)).filter("status = 'valid'").select(
-        "ingest_ts", "partition", "offset", "event_id", "ad_id", "event_type", "timestamp"
+        "ingest_ts", "partition", "offset", "event_id", "user_id", "ad_id", "event_type", "timestamp"
     ).collect()
     rows.sort(key=lambda r: (r.ingest_ts, r.partition, r.offset))
     must, every, seen = {}, [], set()
@@ -124,3 +124,29 @@ def test_stream_dedup_keeps_the_first_arrival_of_every_counted_event(spark, odd_
         assert (event.partition, event.offset) in positions, event.event_id
     allowed = {r.event_id for r in every}
     assert {r.event_id for r in kept} <= allowed
+
+
+def test_stream_sessions_cover_every_counted_event(spark, odd_dir):
+    from collections import defaultdict
+
+    must, every = _replay(spark, odd_dir)
+    sessions = defaultdict(list)
+    for r in streams.stream_sessions(spark, odd_dir).collect():
+        sessions[r.user_id].append(r)
+    for user, rows in sessions.items():
+        rows.sort(key=lambda r: r.session_start)
+        for a, b in zip(rows, rows[1:]):
+            assert a.session_end < b.session_start, user
+    arrivals = defaultdict(list)
+    for r in every:
+        if r.user_id is not None:
+            arrivals[r.user_id].append(r.timestamp)
+    for user, rows in sessions.items():
+        for s in rows:
+            inside = [t for t in arrivals[user] if s.session_start <= t <= s.session_end]
+            assert 1 <= s.events <= len(inside), (user, s)
+    for event in must.values():
+        if event.user_id is None:
+            continue
+        assert any(s.session_start <= event.timestamp <= s.session_end for s in sessions[event.user_id]), \
+            event.event_id
