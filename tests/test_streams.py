@@ -150,3 +150,23 @@ def test_stream_sessions_cover_every_counted_event(spark, odd_dir):
             continue
         assert any(s.session_start <= event.timestamp <= s.session_end for s in sessions[event.user_id]), \
             event.event_id
+
+
+def test_replayed_dedup_batches_write_nothing_twice(spark, odd_dir):
+    from adpulse.jobs.streams import KEPT_SCHEMA, topic_stream
+    from adpulse.streaming import events as ev
+
+    run = new_run_dir(spark, "test-dedup-replay")
+    for checkpoint in ("first", "second"):
+        # The second query has lost the first one's progress, so it replays
+        # batch 0 over the same table; the commit mark keeps it from writing.
+        query = ev.start_first_arrival_dedup(
+            ev.counted_events(topic_stream(spark, odd_dir)), f"{run}/kept", f"{run}/{checkpoint}",
+            available_now=True,
+        )
+        query.awaitTermination()
+        kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{run}/kept")
+        if checkpoint == "first":
+            once = _rows(kept, ["partition", "offset", "event_id"])
+    assert _rows(kept, ["partition", "offset", "event_id"]) == once
+    assert kept.count() == kept.select("event_id").distinct().count()
