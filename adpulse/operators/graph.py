@@ -3,7 +3,8 @@
 Nodes are users and (trimmed) addresses; each event links its user to its
 address. Labels start as the user id and spread by alternating minimum
 steps (address takes the smallest label of its users, user the smallest of
-its addresses) until no label changes. Each step is two shuffled
+its addresses), followed by a shortcut (a user takes its label's label),
+until no label changes. Each step is two shuffled
 aggregations over the distinct edges with map-side partial minimums, so a
 user with many addresses, or an address with many users, never gathers
 its rows in one task. The labels are checkpointed every round to keep the
@@ -39,10 +40,16 @@ def user_ip_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     for _ in range(max_rounds):
         ip_labels = edges.join(labels, "user_id").groupBy("ip").agg(F.min("label").alias("label"))
         proposed = edges.join(ip_labels, "ip").groupBy("user_id").agg(F.min("label").alias("label"))
+        stepped = labels.alias("o").join(proposed.alias("p"), "user_id").select(
+            "user_id", F.col("o.label").alias("old"), F.least("o.label", "p.label").alias("label")
+        )
+        # Shortcut: a label is a user of the same component, so taking that
+        # user's label too is safe and halves long chains every round.
+        hop = stepped.select(F.col("user_id").alias("_via"), F.col("label").alias("_hop"))
         new = (
-            labels.alias("o")
-            .join(proposed.alias("p"), "user_id")
-            .select("user_id", F.least("o.label", "p.label").alias("label"), (F.col("p.label") < F.col("o.label")).alias("moved"))
+            stepped.join(hop, stepped["label"] == hop["_via"], "left")
+            .select("user_id", F.least("label", F.coalesce("_hop", "label")).alias("label"), "old")
+            .select("user_id", "label", (F.col("label") < F.col("old")).alias("moved"))
             .checkpoint()
         )
         moved = new.filter("moved").count()
