@@ -33,6 +33,11 @@ def daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_reach(inputs.silver_no_url(spark, data_dir))
 
 
+def hourly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad and UTC hour: impressions, exact distinct users, frequency."""
+    return metrics.hourly_reach(inputs.silver_no_url(spark, data_dir))
+
+
 def domain_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site domain: impressions, clicks, CTR, reach and ads."""
     return metrics.domain_metrics(inputs.silver(spark, data_dir))

@@ -76,6 +76,25 @@ def daily_reach(silver: DataFrame) -> DataFrame:
     )
 
 
+def hourly_reach(silver: DataFrame) -> DataFrame:
+    """Per ad and UTC hour with impressions: impressions, exact distinct users, frequency.
+
+    The exact counterpart of the streaming hourly reach estimate.
+    """
+    agg = (
+        silver.filter(is_impression())
+        .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "ad_id")
+        .agg(F.count("*").alias("impressions"), F.count_distinct("user_id").alias("reach"))
+    )
+    return agg.select(
+        "hour_start",
+        "ad_id",
+        "impressions",
+        "reach",
+        F.try_divide(F.col("impressions").cast("double"), F.col("reach").cast("double")).alias("frequency"),
+    )
+
+
 def domain_metrics(silver: DataFrame) -> DataFrame:
     agg = silver.groupBy("domain").agg(
         impressions(), clicks(), reach(), F.count_distinct("ad_id").alias("ads")

@@ -86,6 +86,16 @@ FROM silver WHERE event_type = 'impression'
 GROUP BY event_date, ad_id
 """
 
+# Hourly impressions, exact reach and frequency per ad, for hours with impressions.
+HOURLY_REACH_SQL = _WITH_SILVER + """
+SELECT date_trunc('hour', "timestamp") AS hour_start, ad_id, count(*) AS impressions,
+       count(DISTINCT user_id) AS reach,
+       CASE WHEN count(DISTINCT user_id) = 0 THEN NULL
+            ELSE count(*) / count(DISTINCT user_id) END AS frequency
+FROM silver WHERE event_type = 'impression'
+GROUP BY 1, ad_id
+"""
+
 # Impressions, clicks, CTR and active days per hour of the day.
 HOUR_OF_DAY_CTR_SQL = _WITH_SILVER + """
 SELECT CAST(hour("timestamp") AS INTEGER) AS hour_of_day,

@@ -16,6 +16,7 @@ CASES = {
     "ad_metrics": (batch.ad_metrics, sql.AD_METRICS_SQL, ["ad_log"]),
     "hourly_ad_metrics": (batch.hourly_ad_metrics, sql.HOURLY_AD_METRICS_SQL, ["ad_log"]),
     "daily_reach": (batch.daily_reach, sql.DAILY_REACH_SQL, ["ad_log"]),
+    "hourly_reach": (batch.hourly_reach, sql.HOURLY_REACH_SQL, ["ad_log"]),
     "hour_of_day_ctr": (batch.hour_of_day_ctr, sql.HOUR_OF_DAY_CTR_SQL, ["ad_log"]),
     "daily_active_users": (batch.daily_active_users, sql.DAILY_ACTIVE_USERS_SQL, ["ad_log"]),
     "clicks_without_impressions": (
