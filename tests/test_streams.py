@@ -170,3 +170,18 @@ def test_replayed_dedup_batches_write_nothing_twice(spark, odd_dir):
             once = _rows(kept, ["partition", "offset", "event_id"])
     assert _rows(kept, ["partition", "offset", "event_id"]) == once
     assert kept.count() == kept.select("event_id").distinct().count()
+
+
+def _hour_window(r):
+    return [(r.timestamp.replace(minute=0, second=0, microsecond=0), r.ad_id)]
+
+
+def test_stream_reach_counts_stay_within_the_late_event_bounds(spark, odd_dir):
+    must, every = _replay(spark, odd_dir)
+    low = _count([r for r in must.values() if r.event_type == "impression"], _hour_window)
+    high = _count([r for r in every if r.event_type == "impression"], _hour_window)
+    rows = streams.stream_reach_approx(spark, odd_dir).collect()
+    got = {(r.window_start, r.ad_id): (r.impressions, 0) for r in rows}
+    _check_bounds(got, low, high)
+    # Reach counts distinct users, so impressions without a user can leave it at 0.
+    assert all(0 <= r.reach <= r.impressions for r in rows)
