@@ -284,7 +284,7 @@ def similar_components(
     # A link needs this share of a document's shingles in the other document.
     open_nodes = saved(
         shared.groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("s"))
+        .agg(F.sort_array(F.collect_set(F.struct("documents", "shingle"))).alias("s"))
         .filter(100 * F.size("s") >= percent * F.col("size"))
         .select("node", "size", F.col("s.shingle").alias("shingles")),
         "open-nodes",
