@@ -5,14 +5,14 @@ threshold. The join is exact:
 
 1. Shingles are counted over all documents. A document that shares too few shingles
    with any other cannot link and leaves here, which is nearly every document.
-2. The others are put into small groups by their smallest shingle, so that similar
-   documents usually meet. Links within a group are found directly, and each linked
-   part of a group is stored with the union of its shingles.
-3. A pair of parts can hold a link only if they share one of their rarest shingles.
-   For such a pair the overlap of each document with the other part's union is an
-   upper bound; the part is opened only for documents that reach the threshold.
-4. Parts that are linked already are not compared again, so a large group of copies
-   costs a few comparisons for each part and never all of its pairs.
+2. The others are put into small groups by a shingle that similar documents share.
+   Links within a group are found directly and give first components.
+3. Documents are grouped anew by these, and each group is stored with its shingles. Two
+   groups can hold a further link only if they share one of a document's rarest
+   shingles. Then the overlap of each document with the union of the other group's
+   shingles is an upper bound, and the group is opened only for documents that reach the
+   threshold. Documents of one component are not compared again, so a large group of
+   copies never costs all of its pairs.
 
 Copies with equal shingle sets are one node throughout.
 """
@@ -36,6 +36,8 @@ HELD = 4_000_000
 #: Documents of one task from which on a shingle counts as common everywhere.
 COMMON = 256
 GROUP_SIZE = 64
+#: Of a document's shingles, so many of the smallest may name its group.
+SMALLEST = 4
 COMMON_COUNT = 2**31 - 1
 
 
@@ -170,12 +172,6 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"node": cols[0], "size": cols[1], "shingle": cols[2].view(np.int64), "documents": cols[3]})
 
 
-def _offsets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    lengths = np.array([len(x) for x in column], dtype=np.int64)
-    return flat, np.r_[0, np.cumsum(lengths)]
-
-
 def _overlaps(own: np.ndarray, codes: np.ndarray, bounds: np.ndarray, top: int) -> np.ndarray:
     """Number of shingles that one document shares with each of several (none is empty)."""
     there = np.zeros(top, dtype=np.int32)
@@ -187,60 +183,67 @@ def _links(shared: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np
     return 100 * shared.astype(np.int64) >= percent * (size + sizes.astype(np.int64) - shared)
 
 
-_PARTS = "part long, members array<long>, sizes array<int>, counts array<int>, shingles array<long>, rare array<long>"
+def _edges(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
 def _link_group(table: pa.Table, percent: int) -> pa.Table:
-    """Split a group into its linked parts."""
-    table = table.combine_chunks().sort_by("node")
+    """Compare all documents of one small group; each of its linked parts gives a star of edges."""
     nodes, sizes = table["node"].to_numpy(), table["size"].to_numpy()
-    flat, bounds = _offsets(table["shingles"].combine_chunks())
+    sets = table["shingles"].combine_chunks()
+    codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    bounds = np.r_[0, np.cumsum(sets.value_lengths().to_numpy())]
     label = np.arange(len(nodes))
-    if len(nodes) > 1:
-        values, codes = np.unique(flat, return_inverse=True)
-        for i in range(len(nodes)):
-            shared = _overlaps(codes[bounds[i] : bounds[i + 1]], codes, bounds, len(values))
-            linked = np.unique(label[_links(shared, int(sizes[i]), sizes, percent)])
-            if len(linked) > 1:
-                label[np.isin(label, linked)] = linked[0]
-    rows = []
-    for k in np.unique(label):
-        members = np.flatnonzero(label == k)
-        sets = [flat[bounds[i] : bounds[i + 1]] for i in members]
-        # Shingles come rarest first; those of one document only stand before them.
-        rare = [s[: max(0, int(n) + 1 - -(-percent * int(n) // 100) - (int(n) - len(s)))] for s, n in zip(sets, sizes[members], strict=True)]
-        rows.append((int(nodes[k]), nodes[members], sizes[members], np.array([len(s) for s in sets], np.int32), np.concatenate(sets), np.unique(np.concatenate(rare))))
-    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    names = ["part", "members", "sizes", "counts", "shingles", "rare"]
-    return pa.table([pa.array(list(c), t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
-
-
-def _open_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Of pairs of parts, those with a link between a document of each."""
+    for i in range(len(nodes) if len(nodes) > 1 else 0):
+        shared = _overlaps(codes[bounds[i] : bounds[i + 1]], codes, bounds, len(codes))
+        linked = np.unique(label[_links(shared, int(sizes[i]), sizes, percent)])
+        if len(linked) > 1:
+            label[np.isin(label, linked)] = linked[0]
+    apart = label != np.arange(len(nodes))
+    return _edges(nodes[label[apart]], nodes[apart])
+
+
+def _open_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between documents with different labels in each pair of groups."""
     for batch in batches:
-        linked = [_linked(*(batch[c][i].values.to_numpy(zero_copy_only=False) for c in batch.schema.names[2:]), percent) for i in range(batch.num_rows)]
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        for i in range(batch.num_rows):
+            found = _open(*(batch[c][i].values.to_numpy() for c in batch.schema.names), percent)
+            if found.num_rows:
+                yield from found.to_batches()
 
 
-def _linked(sizes_a, counts_a, shingles_a, sizes_b, counts_b, shingles_b, percent: int) -> bool:
+def _open(labels_a, sizes_a, counts_a, shingles_a, labels_b, sizes_b, counts_b, shingles_b, percent: int) -> pa.Table:
     values, codes = np.unique(np.concatenate([shingles_a, shingles_b]), return_inverse=True)
     own, other = codes[: len(shingles_a)], codes[len(shingles_a) :]
-    in_union = np.zeros(len(values), dtype=np.int32)
-    in_union[other] = 1
+    union = np.zeros(len(values), dtype=np.int64)
+    union[other] = 1
     bounds_a, bounds_b = np.r_[0, np.cumsum(counts_a)], np.r_[0, np.cumsum(counts_b)]
-    most = np.add.reduceat(in_union[own], bounds_a[:-1])
-    for i in np.flatnonzero(100 * most.astype(np.int64) >= percent * sizes_a.astype(np.int64)):
+    most = np.add.reduceat(union[own], bounds_a[:-1])
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(100 * most >= percent * sizes_a.astype(np.int64)):
         shared = _overlaps(own[bounds_a[i] : bounds_a[i + 1]], other, bounds_b, len(values))
-        if _links(shared, int(sizes_a[i]), sizes_b, percent).any():
-            return True
-    return False
+        linked = np.unique(labels_b[_links(shared, int(sizes_a[i]), sizes_b, percent)])
+        linked = linked[linked != labels_a[i]]
+        a.append(np.full(len(linked), labels_a[i]))
+        b.append(linked)
+    pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
+    return _edges(*pairs)
 
 
-def _linked_pairs(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    side = parts.select("part", "sizes", "counts", "shingles")
-    a, b = side.toDF("a", "sizes_a", "counts_a", "shingles_a"), side.toDF("b", "sizes_b", "counts_b", "shingles_b")
-    full = pairs.join(a, "a").join(b, "b").select("a", "b", *a.columns[1:], *b.columns[1:])
-    return full.mapInArrow(lambda x: _open_parts(x, percent), "a long, b long")
+def _grouped(rows: DataFrame, key: str, seed: int) -> DataFrame:
+    """Split the rows of each key evenly into groups of about ``GROUP_SIZE``."""
+    blocks = rows.groupBy(key).agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks"))
+    block = F.pmod(F.xxhash64("node", F.lit(seed)), F.col("blocks"))
+    # One column, so that the rows of a frequent key are dealt anew.
+    return rows.join(blocks, key).withColumn("group", F.xxhash64(key, block)).drop("blocks")
+
+
+def _similar_key(nodes: DataFrame) -> DataFrame:
+    """Give each document the one of its smallest shingles that most others have there too."""
+    lowest = nodes.select("node", F.explode(F.slice(F.sort_array("shingles"), 1, SMALLEST)).alias("key"))
+    counts = lowest.groupBy("key").agg(F.count("*").alias("n"))
+    keys = lowest.join(counts, "key").groupBy("node").agg(F.max(F.struct("n", "key"))["key"].alias("key"))
+    return nodes.join(keys, "node")
 
 
 def shingle_nodes(docs: DataFrame, text: str, key: str, size: int) -> DataFrame:
@@ -272,7 +275,7 @@ def similar_components(
     to equal 64-bit hashes of different shingles.
     """
     spark = docs.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = saved(shingle_nodes(docs, text, key, size), "shingle-nodes")
 
     shared = (
@@ -289,42 +292,40 @@ def similar_components(
         .select("node", "size", F.col("s.shingle").alias("shingles")),
         "open-nodes",
     )
-    keyed = open_nodes.withColumn("key", F.array_min("shingles"))
-    wide = keyed.groupBy("key").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("blocks"))
-    parts = saved(
-        keyed.join(wide, "key")
-        .withColumn("block", F.pmod("node", "blocks"))
-        .groupBy("key", "block")
-        .applyInArrow(lambda t: _link_group(t, percent), _PARTS),
-        "linked-parts",
-    )
-    postings = parts.select("part", F.explode("rare").alias("shingle"))
-    first = postings.groupBy("shingle").agg(F.min("part").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    stars = saved(
-        postings.join(first, "shingle").select("a", F.col("part").alias("b")).filter("a <> b").distinct(), "pairs"
+    keyed = saved(_similar_key(open_nodes), "keyed-nodes")
+    edges = None
+    for seed in range(2):  # dealt twice, so that the groups of a key grow together
+        found = _grouped(keyed, "key", seed).groupBy("group").applyInArrow(lambda t: _link_group(t, percent), "a long, b long")
+        edges = found if edges is None else edges.unionByName(found)
+    local = components(edges)
+    labelled = keyed.join(local, "node", "left").withColumn("key", F.coalesce("label", "key")).withColumn("label", F.coalesce("label", "node"))
+    # Shingles come rarest first; those of a single document would stand before them.
+    rare = F.col("size") + 1 - F.ceil(percent * F.col("size") / 100) - (F.col("size") - F.size("shingles"))
+    placed = saved(
+        _grouped(labelled, "key", 0).withColumn("rare", F.slice("shingles", 1, F.greatest(rare, F.lit(0)).cast("int"))), "placed-nodes"
     )
-    star_links = saved(_linked_pairs(stars, parts, percent), "links")
-    labels = components(star_links)
-    at = saved(
-        postings.join(labels.withColumnRenamed("node", "part"), "part", "left")
-        .select("shingle", "part", F.coalesce("label", "part").alias("label")),
-        "postings",
+    groups = saved(
+        placed.groupBy("group")
+        .agg(F.collect_list(F.struct("label", "size", F.size("shingles").alias("count"), "shingles")).alias("m"))
+        .select("group", F.col("m.label").alias("labels"), F.col("m.size").alias("sizes"), F.col("m.count").alias("counts"), F.flatten("m.shingles").alias("shingles")),
+        "groups",
     )
-    other = at.toDF("shingle", "part_b", "label_b")
-    rest = (
-        at.join(other, "shingle")
-        .filter((F.col("label") != F.col("label_b")) & (F.col("part") < F.col("part_b")))
-        .select(F.col("part").alias("a"), F.col("part_b").alias("b"))
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
+    postings = placed.select(F.explode("rare").alias("shingle"), "group", "label").distinct()
+    postings = postings.groupBy("shingle", "group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    other = postings.toDF("shingle", "b", "low_b", "high_b")
+    pairs = (
+        postings.withColumnRenamed("group", "a").join(other, "shingle")
+        .filter((F.col("a") <= F.col("b")) & ((F.col("low") != F.col("high_b")) | (F.col("high") != F.col("low_b"))))
+        .select("a", "b").distinct()
     )
-    links = star_links.unionByName(_linked_pairs(rest, parts, percent))
-    labels = components(links).withColumnRenamed("node", "part")
-    of_node = (
-        parts.select("part", F.explode("members").alias("node"))
-        .join(labels, "part", "left")
-        .select("node", F.coalesce("label", "part").alias("label"))
+    side = ["labels", "sizes", "counts", "shingles"]
+    opened = (
+        pairs.join(groups.toDF("a", *[f"{c}_a" for c in side]), "a").join(groups.toDF("b", *[f"{c}_b" for c in side]), "b")
+        .select(*[f"{c}_a" for c in side], *[f"{c}_b" for c in side])
+        .mapInArrow(lambda x: _open_groups(x, percent), "a long, b long")
     )
+    final = components(opened).toDF("label", "final")
+    of_node = placed.join(final, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
     first_key = (
         nodes.filter("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key")).join(of_node, "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
