@@ -15,6 +15,8 @@ from adpulse.llm.language import name_languages
 from adpulse.llm.line_quality import clean_lines
 from adpulse.llm.near_duplicates import similar_components
 from adpulse.llm.packing import pack
+from adpulse.llm.quality_model import GOOD_FROM, learn_quality, quality
+from adpulse.llm.toxicity import TOXIC_FROM, learn_toxicity, toxicity
 from adpulse.llm.url_rules import judge_urls
 from adpulse.session import read_table
 
@@ -71,3 +73,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     named = name_languages(docs, docs.filter(~held_out()))
     return named.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels of those that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document and whether it is kept; no labels are used."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", quality(docs, learn_quality(docs)).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= GOOD_FROM)

@@ -16,8 +16,6 @@ UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires
 
 #: Seconds of capture time that are put in order together.
 SLICE_SECONDS = 86_400
-#: Parts that the records of one URL and slice are dealt over.
-SALTS = 16
 
 
 def canonical_url(url: Column) -> Column:
@@ -105,6 +103,7 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     match = within.join(carried, keys).select(*keys, "captured_at", F.coalesce("found", "carried").alias("response_id"))
 
     stored = full.select(F.col("record_id").alias("response_id"), F.col("status").alias("full_status"), F.col("headers").alias("full_headers"))
+    stored = stored.dropDuplicates(["response_id"])
     joined = revisits.join(match, [*keys, "captured_at"], "left").join(stored, "response_id", "left")
     fits = F.col("response_id").isNotNull() & _agree(F.col("full_headers"), F.col("headers"))
     allowed = F.map_filter("headers", lambda k, _: k.isin(*UPDATED_HEADERS))

@@ -84,8 +84,15 @@ def _hash_words(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(sums[ends] - sums[starts])
 
 
-def word_blocks(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int, int, Words]]:
-    """Yield (first row, end row, words) for blocks of rows that cover the whole column."""
+def word_blocks(column: pa.Array, word_bytes: np.ndarray, most: int | None = None) -> Iterator[tuple[int, int, Words]]:
+    """Yield (first row, end row, words) for blocks of rows that cover the whole column.
+
+    With ``most``, only so many first bytes of a word are hashed.
+    """
+
+    def hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _hash_words(data, starts, ends if most is None else np.minimum(ends, starts + most))
+
     raw, offsets = text_bytes(column)
     row = 0
     while row < len(column):
@@ -93,13 +100,13 @@ def word_blocks(column: pa.Array, word_bytes: np.ndarray) -> Iterator[tuple[int,
         end = min(max(end, row + 1), len(column))
         data = raw[offsets[row] : offsets[end]]
         if len(data) > 2 * BLOCK_BYTES:  # one long text
-            parts = [_hash_words(part, *_spans(part, np.zeros(0, int), word_bytes)) for part in _pieces(data, word_bytes)]
+            parts = [hashed(part, *_spans(part, np.zeros(0, int), word_bytes)) for part in _pieces(data, word_bytes)]
             hashes = np.concatenate(parts)
             bounds = np.array([0, len(hashes)])
         else:
             cuts = offsets[row : end + 1] - offsets[row]
             starts, ends = _spans(data, cuts, word_bytes)
-            hashes, bounds = _hash_words(data, starts, ends), np.searchsorted(starts, cuts)
+            hashes, bounds = hashed(data, starts, ends), np.searchsorted(starts, cuts)
         yield row, end, Words(hashes, bounds)
         row = end
 
