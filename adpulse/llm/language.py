@@ -74,14 +74,12 @@ def phrases(text: str, edges: list[dict[str, int]]) -> int:
     """Number of longest known parts that a text falls into; an unknown letter is one."""
     count = state = 0
     for letter in text:
-        onward = edges[state].get(letter)
-        if onward is None:
+        onward = edges[state].get(letter) if state else None
+        if onward is None:  # a new phrase
             count += 1
             onward = edges[0].get(letter, 0)
         state = onward
-        if not state:  # the letter itself is unknown
-            continue
-    return count + 1
+    return count
 
 
 class Parser:

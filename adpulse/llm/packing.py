@@ -110,7 +110,7 @@ def pack(
     pieces = saved(
         docs.select(F.col(key).cast("long").alias("key"), count.alias("all"))
         .filter("all > 0")
-        .select("key", "all", F.explode(F.sequence(F.lit(0).cast("long"), F.col("all") - 1, F.lit(longest).cast("long"))).alias("start"))
+        .select("key", "all", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("all") - 1, F.lit(0)), F.lit(longest).cast("long"))).alias("start"))
         .select("key", "start", F.least(F.col("all") - F.col("start"), F.lit(longest)).cast("int").alias("tokens"))
         .withColumn("place", F.monotonically_increasing_id()),
         "pieces",
