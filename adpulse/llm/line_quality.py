@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-SPACES = " \t\n\x0b\x0c\r"
+NOT_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 #: Marks that running text uses seldom; a line with many is a menu, a table or noise.
 MARKS = "#*$%&|<>!^~=_{}[]\\»›•·"
@@ -24,7 +24,8 @@ BOILERPLATE = (
 
 MIN_WORDS = 50
 MOST_REPEATED = 50
-MOST_MARKS = 8
+MOST_MARKS = 7
+SHORT_LINE = 200
 MOST_LOST = 40
 
 
@@ -38,8 +39,10 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+def _count(text: Column, characters: str) -> Column:
+    """How many characters of a text are among the given ones."""
+    listed = "".join(f"\\{c}" for c in characters)
+    return F.length(F.regexp_replace(text, f"[^{listed}]+", ""))
 
 
 def repeated_words(of: Column) -> Column:
@@ -74,14 +77,15 @@ def repeated_words(of: Column) -> Column:
         new = _let(places, lambda p: F.transform(p, lambda x, k: F.least(F.lit(3).cast("long"), x - F.coalesce(F.get(p, k - 1), F.lit(-3)))))
         return F.aggregate(new, F.lit(0).cast("long"), lambda a, x: a + x)
 
-    return _let(of, lambda w: F.when(F.size(w) >= 4, count(w)).otherwise(F.lit(0).cast("long")))
+    return F.when(F.size(of) >= 4, count(of)).otherwise(F.lit(0).cast("long"))
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is running text: not a menu, a table, boilerplate or noise."""
-    full = F.length(_without(line, SPACES))
-    marks = F.length(line) - F.length(_without(line, MARKS))
-    return (100 * marks <= MOST_MARKS * full) & ~line.rlike(BOILERPLATE)
+    """Whether a line is running text: not a menu, a table, boilerplate or noise.
+
+    Only short lines are taken for boilerplate; a paragraph may well speak of cookies.
+    """
+    return (100 * _count(line, MARKS) <= MOST_MARKS * F.length(line)) & ~((F.length(line) <= SHORT_LINE) & line.rlike(BOILERPLATE))
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -90,24 +94,32 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier one), ``n_repeat_words``, ``base_failed``
     (too short, or most words in repeated runs), ``clean_text`` (the lines that pass) and
-    ``kept`` (whether the document stays: no base failure, and lines that hold at least
-    60 percent of its word characters pass). Null texts count as empty and are not kept.
+    ``kept`` (whether the document stays: no base failure, and the lines that pass hold at
+    least 60 percent of its characters). Null texts count as empty and are not kept.
     Columns of these names are replaced.
     """
     full = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(full, "\n"), lambda x: F.length(_without(x, SPACES)) > 0)
-    rows = docs.withColumns(
+    of_words = _let(
+        words(F.col(text)),
+        lambda w: F.struct(F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("chars"), repeated_words(w).alias("repeated")),
+    )
+    of_lines = _let(
+        F.filter(F.split(full, "\n"), lambda x: x.rlike(NOT_SPACE)),
+        lambda x: F.struct(
+            (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"),
+            F.length(F.array_join(x, "\n")).alias("chars"),
+            F.array_join(F.filter(x, line_passes), "\n").alias("clean"),
+        ),
+    )
+    rows = docs.withColumns({"_words": of_words, "_lines": of_lines, "n_symbols": _count(full, SYMBOLS).cast("long")}).withColumns(
         {
-            "n_words": F.size(words(F.col(text))).cast("long"),
-            "word_chars": F.length(_without(full, SPACES)).cast("long"),
-            "n_symbols": (F.length(full) - F.length(_without(full, SYMBOLS))).cast("long"),
-            "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-            "n_repeat_words": repeated_words(words(F.col(text))),
-            "clean_text": F.array_join(F.filter(lines, line_passes), "\n"),
+            "n_words": F.col("_words.n").cast("long"),
+            "word_chars": F.col("_words.chars").cast("long"),
+            "n_dup_lines": F.col("_lines.repeated").cast("long"),
+            "n_repeat_words": F.col("_words.repeated"),
+            "clean_text": F.col("_lines.clean"),
         }
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    left = F.length(_without(F.col("clean_text"), SPACES))
-    return rows.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (100 * left >= (100 - MOST_LOST) * F.col("word_chars"))
-    )
+    enough = 100 * F.length("clean_text") >= (100 - MOST_LOST) * F.col("_lines.chars")
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough).drop("_words", "_lines")
