@@ -4,14 +4,15 @@ Rules: field names match exactly; unknown fields are ignored; a missing or
 JSON-null field is NULL; a number, boolean, object or array in a text field
 keeps its JSON text; the event time is ISO 8601 (with ``Z``, an offset, or
 no zone meaning UTC) or a JSON number of epoch seconds, anything else NULL.
-A payload that is NULL, empty or not one JSON object gives NULL everywhere.
-All of it is ``from_json`` in permissive mode, which runs in the JVM.
+A payload that is NULL, empty or not one JSON object gives NULL everywhere:
+text after the object, single quotes and ``NaN`` are not JSON. All of it runs
+in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.schema import EVENT_FIELDS, EVENT_SCHEMA
+from adpulse.schema import EVENT_FIELDS, TEXT_FIELDS
 
 
 def payload_text(value: Column) -> Column:
@@ -19,9 +20,40 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
+
+
+def _is_number(value: Column) -> Column:
+    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0).isin(*NUMBER_KINDS)
+
+
+def _event_time(value: Column) -> Column:
+    """ISO 8601 text or epoch seconds as an instant; anything else is NULL."""
+    text = F.try_variant_get(value, "$", "string")
+    seconds = F.try_variant_get(value, "$", "decimal(38,6)")
+    micros = (seconds * 1_000_000).cast("decimal(38,0)").try_cast("bigint")
+    is_text = F.schema_of_variant(value) == "STRING"
+    return F.when(is_text & text.rlike(TIME_PATTERN), text.try_cast("timestamp")).when(
+        _is_number(value), F.timestamp_micros(micros)
+    )
+
+
 def parse_event(text: Column) -> Column:
-    """Parse JSON text into the event struct."""
-    return F.from_json(text, EVENT_SCHEMA)
+    """Parse JSON text into the event struct.
+
+    Numbers in text fields are read as variants too, which keeps long ones exact.
+    """
+    single = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)) == 1
+    strict = F.when(single, text)
+    texts = F.from_json(strict, ", ".join(f"`{name}` string" for name in TEXT_FIELDS), STRICT)
+    values = F.from_json(strict, ", ".join(f"`{name}` variant" for name in EVENT_FIELDS), STRICT)
+    fields = [
+        F.when(_is_number(values[name]), F.to_json(values[name])).otherwise(texts[name]).alias(name)
+        for name in TEXT_FIELDS
+    ]
+    return F.struct(*fields, _event_time(values["timestamp"]).alias("timestamp"))
 
 
 def event_columns(struct_col: str = "event") -> list[Column]:

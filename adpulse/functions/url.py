@@ -26,11 +26,9 @@ def with_url_parts(df: DataFrame, suffixes: DataFrame, url_col: str = "site_url"
 
     ``suffixes`` holds multi-label public suffixes (column ``suffix``, lower
     case, such as ``co.kr``); a host ending in one keeps three labels in its
-    registered domain. The suffix table is a small fixed list, so it is
-    broadcast after a size check and no shuffle of the events happens.
+    registered domain. Spark broadcasts the suffix table while its size on disk
+    is small, so that the events are not shuffled.
     """
-    from adpulse.session import bounded_broadcast
-
     url = F.col(url_col)
     ok = url_is_valid(url)
 
@@ -46,7 +44,7 @@ def with_url_parts(df: DataFrame, suffixes: DataFrame, url_col: str = "site_url"
         }
     )
     parts = parts.withColumn(
-        "query", F.when(F.col("_q") != "", F.substring(F.col("_q"), 2, 1 << 20))
+        "query", F.when(F.col("_q") != "", F.expr("substring(_q, 2)"))
     ).drop("_q")
     host = F.col("host")
     parts = parts.withColumns(
@@ -56,7 +54,7 @@ def with_url_parts(df: DataFrame, suffixes: DataFrame, url_col: str = "site_url"
             "_is_ip": ipv4_octets(host).isNotNull(),
         }
     )
-    sfx = bounded_broadcast(suffixes.select(F.col("suffix").alias("_sfx")).distinct())
+    sfx = suffixes.select(F.col("suffix").alias("_sfx")).distinct()
     joined = parts.join(sfx, parts["_last2"] == sfx["_sfx"], "left")
     domain = (
         F.when(host.isNull(), None)

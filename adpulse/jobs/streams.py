@@ -18,7 +18,7 @@ from adpulse.plans.layers import shape_silver
 from adpulse.schema import EVENT_FIELDS, EVENT_SCHEMA, SILVER_COLUMNS
 from adpulse.session import new_run_dir, use_utc
 from adpulse.sources.tables import read_layer
-from adpulse.sources.topic import read_topic_files
+from adpulse.sources.topic import deal_topic, read_topic_files
 from adpulse.streaming import events as ev
 from adpulse.streaming import ingest, upkeep
 from adpulse.plans.merge import read_gold
@@ -36,9 +36,12 @@ KEPT_SCHEMA = T.StructType(
 )
 
 
-def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The stored topic as a stream in arrival order, with capped micro-batches."""
     use_utc(spark)
-    return read_topic_files(spark, data_dir, glob=TOPIC_TABLE)
+    folder = folder or new_run_dir(spark, "topic")
+    deal_topic(spark, f"{data_dir.rstrip('/')}/{TOPIC_TABLE}", folder)
+    return read_topic_files(spark, folder)
 
 
 def _run(query) -> None:
@@ -208,7 +211,8 @@ def layers_refresh(spark: SparkSession, data_dir: str, root: str | None = None)
     picks up only what arrived since; with no ``root`` a new folder is used.
     """
     root = root or new_run_dir(spark, "layers")
-    _run(ingest.ingest_bronze(topic_stream(spark, data_dir), f"{root}/bronze", f"{root}/bronze-checkpoint",
+    messages = topic_stream(spark, data_dir, f"{root}/topic")
+    _run(ingest.ingest_bronze(messages, f"{root}/bronze", f"{root}/bronze-checkpoint",
                               keep_raw=True, available_now=True))
     raw_schema = spark.read.parquet(f"{root}/bronze").schema
     raw = spark.readStream.schema(raw_schema).parquet(f"{root}/bronze")

@@ -35,6 +35,10 @@ def json_kind(value) -> str:
     return "object"
 
 
+def _not_json(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def payload_fields(value: bytes | None) -> dict[str, set[str]]:
     """Field name to the kinds of its values, for a payload holding one JSON object.
 
@@ -44,7 +48,8 @@ def payload_fields(value: bytes | None) -> dict[str, set[str]]:
         return {}
     try:
         text = value.decode("utf-8")
-        pairs = json.loads(text, object_pairs_hook=lambda kv: ("__pairs__", kv))
+        # Only the kind of a number counts, so one of any length can be a float.
+        pairs = json.loads(text, object_pairs_hook=lambda kv: ("__pairs__", kv), parse_int=float, parse_constant=_not_json)
     except (UnicodeDecodeError, ValueError, RecursionError):
         return {}
     if not (isinstance(pairs, tuple) and pairs and pairs[0] == "__pairs__"):
@@ -62,7 +67,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds: list[list[str]] = []
         for value in batch.column("value").to_pylist():
             for name, ks in payload_fields(value).items():
-                names.append(name)
+                names.append(name.encode("utf-8", "replace").decode("utf-8"))
                 kinds.append(sorted(ks))
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), pa.array(kinds, pa.list_(pa.string()))], schema=_FIELD_KINDS

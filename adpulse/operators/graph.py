@@ -3,8 +3,10 @@
 Nodes are users and (trimmed) addresses; each event links its user to its
 address. Labels start as the user id and spread by alternating minimum
 steps (address takes the smallest label of its users, user the smallest of
-its addresses), followed by a shortcut (a user takes its label's label),
-until no label changes. Each step is two shuffled
+its addresses). The user that was a user's label so far hears of the new
+minimum too, and then every user takes its label's label, until no label
+changes. Labels thus merge as whole trees, and a long chain settles in a few
+rounds. Each step is two shuffled
 aggregations over the distinct edges with map-side partial minimums, so a
 user with many addresses, or an address with many users, never gathers
 its rows in one task. The labels are checkpointed every round to keep the
@@ -19,8 +21,6 @@ from pyspark.sql import functions as F
 from adpulse.functions.text import strip_ws
 from adpulse.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def user_address_edges(silver: DataFrame) -> DataFrame:
     ip = strip_ws(F.col("ip_address"))
@@ -31,15 +31,18 @@ def user_address_edges(silver: DataFrame) -> DataFrame:
     )
 
 
-def user_ip_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def user_ip_components(silver: DataFrame) -> DataFrame:
     """Per user: the smallest user id of its component and the component's size."""
     spark = silver.sparkSession
     ensure_checkpoint_dir(spark)
     edges = user_address_edges(silver).checkpoint()
     labels = edges.select("user_id", F.col("user_id").alias("label")).distinct()
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         ip_labels = edges.join(labels, "user_id").groupBy("ip").agg(F.min("label").alias("label"))
         proposed = edges.join(ip_labels, "ip").groupBy("user_id").agg(F.min("label").alias("label"))
+        hooked = labels.toDF("user_id", "root").join(proposed, "user_id").select(F.col("root").alias("user_id"), "label")
+        proposed = proposed.unionByName(hooked).groupBy("user_id").agg(F.min("label").alias("label"))
         stepped = labels.alias("o").join(proposed.alias("p"), "user_id").select(
             "user_id", F.col("o.label").alias("old"), F.least("o.label", "p.label").alias("label")
         )
@@ -54,10 +57,6 @@ def user_ip_components(silver: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
         )
         moved = new.filter("moved").count()
         labels = new.select("user_id", "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     ip_labels = edges.join(labels, "user_id").groupBy("ip").agg(F.min("label").alias("component"))
     users = labels.groupBy(F.col("label").alias("component")).agg(F.count("*").alias("component_users"))
     addrs = ip_labels.groupBy("component").agg(F.count("*").alias("component_addresses"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ipv4 import ipv4_number, ipv4_plain, ipv4_subnet24
 from adpulse.functions.text import strip_ws
-from adpulse.session import bounded_broadcast
 
 # Range lookups are bucketed by the /16 prefix (the top 16 bits).
 BUCKET_SHIFT = 16
@@ -42,7 +41,7 @@ def with_location(df: DataFrame, ranges: DataFrame, ip_col: str = "ip_address")
     events = df.withColumn("ip_number", ipv4_number(F.col(ip_col))).withColumn(
         "_bucket", F.shiftright("ip_number", BUCKET_SHIFT)
     )
-    blocks = bounded_broadcast(range_buckets(ranges).withColumnRenamed("_bucket", "_rb"))
+    blocks = range_buckets(ranges).withColumnRenamed("_bucket", "_rb")
     cond = (
         (events["_bucket"] == blocks["_rb"])
         & (events["ip_number"] >= blocks["ip_lo"])

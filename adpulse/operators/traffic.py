@@ -36,15 +36,21 @@ def traffic_profile(messages: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     )
 
 
-def hourly_series(events: DataFrame, ts_col: str = "timestamp") -> DataFrame:
-    """Events per UTC hour from the first to the last hour, empty hours as 0."""
+def hourly_series(events: DataFrame, ahead: int, ts_col: str = "timestamp") -> DataFrame:
+    """Events per UTC hour: hours with events and the ``ahead`` hours after each, up to the last.
+
+    Hours further from any event are left out: they are all 0, and so are the
+    hours before them, so a single wrong clock does not fill centuries.
+    """
     counts = events.groupBy(F.date_trunc("hour", ts_col).alias("hour_start")).agg(
         F.count("*").alias("events")
     )
-    span = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    hours = span.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
+    last = counts.agg(F.max("hour_start").alias("last"))
+    after = F.explode(F.sequence(F.lit(0), F.lit(ahead))).alias("after")
+    near = counts.select("hour_start", after).select(
+        F.timestamp_seconds(F.unix_seconds("hour_start") + 3600 * F.col("after")).alias("hour_start")
     )
+    hours = near.distinct().join(last, F.col("hour_start") <= F.col("last")).select("hour_start")
     return hours.join(counts, "hour_start", "left").select(
         "hour_start", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
     )
@@ -54,29 +60,33 @@ def anomaly_alerts(events: DataFrame, lookback: int = 24, sigmas: int = 3) -> Da
     """Hours more than ``sigmas`` population deviations from the previous ``lookback`` hours.
 
     The test (m*x - s1)^2 > sigmas^2 * (m*s2 - s1^2) runs in decimal(38,0),
-    so it is exact; a flat history alerts on any change.
+    so it is exact; a flat history alerts on any change. An hour is judged once
+    ``lookback`` hours have passed since the first event.
     """
-    series = hourly_series(events)
-    w = Window.orderBy("hour_start").rowsBetween(-lookback, -1)
+    series = hourly_series(events, lookback)
+    first = series.agg(F.min("hour_start").alias("first"))
+    hour = F.unix_seconds("hour_start") / 3600
+    # Hours left out of the series count 0, so sums over a range of hours stay exact.
+    w = Window.orderBy(hour.cast("bigint")).rangeBetween(-lookback, -1)
     dec = "decimal(38,0)"
     x = F.col("events").cast(dec)
     s = series.select(
         "hour_start",
         "events",
-        F.count("*").over(w).alias("_n"),
-        F.sum(x).over(w).cast(dec).alias("s1"),
-        F.sum(x * x).over(w).cast(dec).alias("s2"),
-    ).filter(F.col("_n") == lookback)
+        F.coalesce(F.sum(x).over(w), F.lit(0)).cast(dec).alias("s1"),
+        F.coalesce(F.sum(x * x).over(w), F.lit(0)).cast(dec).alias("s2"),
+    )
+    s = s.join(first, F.unix_seconds("hour_start") >= F.unix_seconds("first") + 3600 * lookback)
     m = F.lit(lookback).cast(dec)
     lhs = (m * x - F.col("s1")) * (m * x - F.col("s1"))
-    rhs = F.lit(sigmas * sigmas).cast(dec) * (m * F.col("s2") - F.col("s1") * F.col("s1"))
+    spread = m * F.col("s2") - F.col("s1") * F.col("s1")
+    rhs = F.lit(sigmas * sigmas).cast(dec) * spread
     mean = F.col("s1").cast("double") / lookback
-    var = F.col("s2").cast("double") / lookback - mean * mean
     return s.filter(lhs > rhs).select(
         "hour_start",
         "events",
         mean.alias("baseline_mean"),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("baseline_std"),
+        (F.sqrt(spread.cast("double")) / lookback).alias("baseline_std"),
         F.when(F.col("events") > mean, "high").otherwise("low").alias("direction"),
     )
 
@@ -89,7 +99,7 @@ def traffic_forecast(events: DataFrame, days: int = 7, sigmas: float = 3.0) -> D
     one earlier day exists. An alarm can compare ``events`` with the band
     instead of a flat baseline.
     """
-    series = hourly_series(events).withColumn("hour_of_day", F.hour("hour_start"))
+    series = hourly_series(events, 24 * days).withColumn("hour_of_day", F.hour("hour_start"))
     w = Window.partitionBy("hour_of_day").orderBy("hour_start").rowsBetween(-days, -1)
     s = series.select(
         "hour_start",

@@ -22,7 +22,7 @@ def status_column() -> Column:
         .when(is_blank(F.col("event_id")), "missing_event_id")
         .when(is_blank(F.col("ad_id")), "missing_ad_id")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
-        .when(~norm_lower(F.col("event_type")).isin(*EVENT_TYPES), "bad_event_type")
+        .when(~F.coalesce(norm_lower(F.col("event_type")).isin(*EVENT_TYPES), F.lit(False)), "bad_event_type")
         .otherwise("valid")
     )
 
@@ -44,8 +44,3 @@ def valid_event_filter() -> Column:
         & F.col("timestamp").isNotNull()
         & norm_lower(F.col("event_type")).isin(*EVENT_TYPES)
     )
-
-
-def split_valid(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) of a frame that has ``status``."""
-    return judged.filter(F.col("status") == "valid"), judged.filter(F.col("status") != "valid")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -45,36 +44,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-# Bytes per value of fixed-width types, and those assumed per text or nested value,
-# when a table is sized for broadcast.
-FIXED_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4,
-               "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16}
-TEXT_BYTES = 48
-NESTED_BYTES = 128
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """A per-row size estimate from the schema, plus a fixed row header."""
-    total = 16
-    for field in df.schema.fields:
-        name = field.dataType.typeName()
-        if name in ("string", "binary"):
-            total += TEXT_BYTES
-        else:
-            total += FIXED_BYTES.get(name, NESTED_BYTES)
-    return total
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 << 20) -> DataFrame:
-    """Broadcast a lookup table only after checking that it is small.
-
-    Counting a reference table is cheap; when its rows, or their estimated
-    bytes, are over the bounds the plain DataFrame is returned and Spark
-    falls back to a shuffled join.
-    """
-    rows = df.count()
-    if rows <= max_rows and rows * estimated_row_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    return df

@@ -47,29 +47,45 @@ def read_kafka_topic(
     return reader.load()
 
 
-def read_topic_files(
-    spark: SparkSession,
-    folder: str,
-    glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream a folder of stored envelope files, oldest file first.
+def deal_topic(spark: SparkSession, path: str, folder: str, most: int = MAX_PER_TRIGGER) -> None:
+    """Write a stored topic (one file or a folder of them) as files for ``read_topic_files``.
 
-    A file source caps intake by files, not messages, so archive files
-    should be written at most ``MAX_PER_TRIGGER`` messages each when the cap
-    matters. ``glob`` selects files by name inside the folder.
+    Messages are put in arrival order and no file holds more than ``most``, since a
+    file source can cap its intake by files only. Files are stamped in that order,
+    because the source takes the oldest first. Called again with the same folder, it
+    adds the messages that have arrived since.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*ENVELOPE_SCHEMA.names)
+    stored = spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_SCHEMA.names)
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    earlier: set[str] = set()
+    if fs.exists(where):
+        message = ["topic", "partition", "offset"]
+        dealt = spark.read.schema(ENVELOPE_SCHEMA).parquet(folder).select(*message)
+        stored = stored.join(dealt, message, "left_anti").select(*ENVELOPE_SCHEMA.names)
+        earlier = {f.getPath().getName() for f in fs.listStatus(where)}
+        if stored.isEmpty():
+            return
+    order = ["timestamp", "partition", "offset"]
+    parts = max(1, -(-stored.count() // most))
+    (
+        stored.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .write.mode("append")
+        .option("maxRecordsPerFile", most)
+        .parquet(folder)
+    )
+    files = [f.getPath() for f in fs.listStatus(where) if f.getPath().getName() not in earlier]
+    files.sort(key=lambda p: p.getName())
+    start = fs.getFileStatus(where).getModificationTime() - 1000 * len(files)
+    for place, file in enumerate(files):
+        fs.setTimes(file, start + 1000 * place, -1)
 
 
-def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored topic as a batch table."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_SCHEMA.names)
+def read_topic_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream a folder written by ``deal_topic``, one file for each micro-batch."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", 1)
+    return reader.parquet(folder).select(*ENVELOPE_SCHEMA.names)
 
 
 def key_partition(key_col: str = "key", partitions: int = TOPIC_PARTITIONS):

@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.streaming.ingest import validated_rows
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 AHEAD_SECONDS = 300
 DELAY = "10 minutes"
 DEDUP_COLUMNS = ["partition", "offset", "event_id", "user_id", "ad_id", "event_type", "timestamp"]
@@ -127,9 +128,8 @@ def start_first_arrival_dedup(
                 fs.mkdirs(target_p.getParent())
                 fs.rename(status.getPath(), target_p)
         fs.delete(stage_p, True)
-        batch_newest = batch.agg(F.max("timestamp")).first()[0]
-        if batch_newest is not None and batch_newest.tzinfo is None:
-            batch_newest = batch_newest.replace(tzinfo=dt.timezone.utc)
+        micros = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        batch_newest = None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
         candidates = [t for t in (newest, batch_newest) if t is not None]
         _write_mark(spark, mark, max(candidates) if candidates else None)
         batch.unpersist()
