@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from adpulse.session import new_run_dir
 
 
+def pass_few_rows(df: DataFrame) -> None:
+    """Let Spark hand texts to Python in smaller batches: a row can be long, and each task
+    holds a batch several times over."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a work table to the shared checkpoint folder and read it back.
 

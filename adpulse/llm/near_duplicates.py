@@ -26,13 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.components import components, saved
+from adpulse.llm.components import components, pass_few_rows, saved
 from adpulse.llm.words import SPACED, Words, mix, windows, word_blocks
 
 SHINGLE = 5
 PERCENT = 75
 #: Shingles that a task holds before it passes them on.
-HELD = 4_000_000
+HELD = 1_000_000
 #: Documents of one task from which on a shingle counts as common everywhere.
 COMMON = 256
 GROUP_SIZE = 64
@@ -275,6 +275,7 @@ def similar_components(
     to equal 64-bit hashes of different shingles.
     """
     spark = docs.sparkSession
+    pass_few_rows(docs)
     ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = saved(shingle_nodes(docs, text, key, size), "shingle-nodes")
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.words import SPACED, text_bytes, word_blocks
+from adpulse.llm.components import pass_few_rows
+from adpulse.llm.words import BLOCK_BYTES, SPACED, text_bytes, word_blocks
 
 #: Documents of either kind, about, that the scorer is trained on.
 SAMPLE = 2000
@@ -79,7 +80,7 @@ def _word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return count, earlier / some, same / some
 
 
-def _blocks(texts: pa.Array, size: int = 1 << 21):
+def _blocks(texts: pa.Array, size: int = BLOCK_BYTES):
     """Rows in blocks of about ``size`` bytes: (first row, end row, bytes, row offsets)."""
     raw, offsets = text_bytes(texts)
     row = 0
@@ -196,6 +197,7 @@ def learn_quality(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
     About ``sample`` documents of either kind, chosen by a hash of their text, train the
     scorer; the rules' trust comes from the votes on every document.
     """
+    pass_few_rows(docs)
 
     @F.arrow_udf("int")
     def pattern(column: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.components import saved
+from adpulse.llm.components import pass_few_rows, saved
 from adpulse.llm.words import ALPHANUMERIC, word_blocks
 
 #: Bytes of a word's beginning that related forms share.
@@ -209,6 +209,7 @@ def learn_toxicity(
     Labels above 0 are toxic. Null texts, keys and labels are passed over; of several
     labels of one key the highest counts.
     """
+    pass_few_rows(docs)
     texts = saved(_labelled_texts(docs, labels, text, key, label), "labelled-texts")
     counts = saved(
         texts.filter("part > 0").select("text", "toxic").mapInArrow(_count_words, _COUNTS)

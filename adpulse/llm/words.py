@@ -1,7 +1,7 @@
 """Vectorised word splitting and hashing of whole text columns.
 
 The functions work on Arrow string arrays inside Spark tasks. Each text is read
-to its end; long columns are cut into blocks of a few megabytes between rows (or,
+to its end; long columns are cut into blocks of a quarter megabyte between rows (or,
 for a single long text, between words) so that memory stays bounded.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
