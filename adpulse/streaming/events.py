@@ -22,9 +22,11 @@ windows not yet written are appended.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,27 +55,67 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _read_mark(spark: SparkSession, path: str) -> dt.datetime | None:
-    """The running greatest event time stored in a commit mark, if the mark exists."""
+class Progress(NamedTuple):
+    """Greatest event and arrival time that a dedup stream has met, in microseconds."""
+
+    event: int | None = None
+    arrival: int | None = None
+
+
+def _furthest(*stages: Progress) -> Progress:
+    return Progress(*(max((x for x in times if x is not None), default=None) for times in zip(*stages, strict=True)))
+
+
+def _read_mark(spark: SparkSession, path: str) -> Progress | None:
+    """The progress stored in a commit mark, if the mark exists."""
     p, fs = _fs_path(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
     try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return Progress(**json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
     finally:
         stream.close()
-    return dt.datetime.fromtimestamp(int(text) / 1_000_000, dt.timezone.utc) if text else None
 
 
-def _write_mark(spark: SparkSession, path: str, newest: dt.datetime | None) -> None:
+def _write_mark(spark: SparkSession, path: str, progress: Progress) -> None:
+    """Write a commit mark under another name first, so that it is there whole or not at all."""
     p, fs = _fs_path(spark, path)
-    micros = "" if newest is None else str(int(newest.timestamp() * 1_000_000))
-    out = fs.create(p, True)
+    draft, _ = _fs_path(spark, f"{path}.draft")
+    out = fs.create(draft, True)
     try:
-        out.write(bytearray(micros.encode("utf-8")))
+        out.write(bytearray(json.dumps(progress._asdict()).encode("utf-8")))
     finally:
         out.close()
+    fs.rename(draft, p)
+
+
+def _progress_of_others(spark: SparkSession, commits: str, query_id: str) -> Progress:
+    """How far streams with other checkpoints have come in the same table."""
+    p, fs = _fs_path(spark, commits)
+    found = [Progress()]
+    for folder in fs.listStatus(p) if fs.exists(p) else []:
+        if folder.getPath().getName() == query_id:
+            continue
+        names = [f.getPath().getName() for f in fs.listStatus(folder.getPath())]
+        last = max((int(n) for n in names if n.isdigit()), default=None)
+        if last is not None:
+            found.append(_read_mark(spark, f"{folder.getPath().toString()}/{last}"))
+    return _furthest(*found)
+
+
+def _kept_ids(spark: SparkSession, path: str, since: int | None) -> DataFrame | None:
+    """Event ids kept with an event time from ``since`` on; only those dates are listed and read."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    first = "" if since is None else (EPOCH + dt.timedelta(microseconds=since)).date().isoformat()
+    folders = [f.getPath() for f in fs.listStatus(p) if f.getPath().getName().startswith("event_date=")]
+    dates = [f.toString() for f in folders if f.getName().removeprefix("event_date=") >= first]
+    if not dates:
+        return None
+    kept = spark.read.schema("event_id string, timestamp timestamp").option("basePath", path).parquet(*dates)
+    return (kept if since is None else kept.filter(F.col("timestamp") >= F.timestamp_micros(F.lit(since)))).select("event_id")
 
 
 def start_first_arrival_dedup(
@@ -89,33 +131,38 @@ def start_first_arrival_dedup(
     Each micro-batch keeps, per event id, its earliest arrival (message time,
     then partition, then offset), and drops ids already kept with an event
     time inside the watermark horizon (the greatest event time of earlier
-    batches minus ``delay_seconds``); that lookup reads only the recent date
-    partitions, so the work per batch stays bounded. An id whose kept copy
-    lies behind the horizon may be kept again.
-
-    Batch ``n`` is written below ``event_date=D/batch_id=n`` through a staging
-    folder and then marked in ``_commits/n`` with the running greatest event
-    time; a replayed batch that is already marked writes nothing, so a
-    restart neither loses nor doubles rows.
+    batches minus ``delay_seconds``); that lookup lists and reads only the
+    recent date partitions, so the work per batch stays bounded. An id whose
+    kept copy lies behind the horizon may be kept again.
+
+    Batch ``n`` of query ``q`` is written below ``event_date=D/batch_id=q-n``
+    through a staging folder and then marked in ``_commits/q/n`` with the
+    progress so far; a replayed batch that is already marked writes nothing,
+    so a restart neither loses nor doubles rows. The query's id belongs to its
+    checkpoint. A new checkpoint over an existing table may therefore read old
+    messages again: until it has passed the last arrival that earlier queries
+    met, ids are looked up in the whole table, and only new ones are added.
     """
-    from pyspark.sql import Window
-
     spark = counted.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        mark = f"{path}/_commits/{batch_id}"
-        if _fs_path(spark, mark)[1].exists(_fs_path(spark, mark)[0]):
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        commits = f"{path}/_commits"
+        if _read_mark(spark, f"{commits}/{query_id}/{batch_id}") is not None:
             return
-        newest = _read_mark(spark, f"{path}/_commits/{batch_id - 1}") if batch_id > 0 else None
+        others = _progress_of_others(spark, commits, query_id)
+        before = _furthest(others, _read_mark(spark, f"{commits}/{query_id}/{batch_id - 1}") or Progress())
         batch = batch.persist()
+        oldest, *newest = batch.agg(
+            F.min(F.unix_micros("ingest_ts")), F.max(F.unix_micros("timestamp")), F.max(F.unix_micros("ingest_ts"))
+        ).first()
         order = Window.partitionBy("event_id").orderBy("ingest_ts", "partition", "offset")
         first = batch.withColumn("_rn", F.row_number().over(order)).filter("_rn = 1").drop("_rn")
-        if newest is not None:
-            horizon = newest - dt.timedelta(seconds=delay_seconds)
-            kept = spark.read.schema(counted.select(*KEPT_COLUMNS).schema).parquet(path).filter(
-                (F.col("event_date") >= F.lit(horizon.date())) & (F.col("timestamp") >= F.lit(horizon))
-            )
-            first = first.join(kept.select("event_id").distinct(), "event_id", "left_anti")
+        read_before = None not in (oldest, others.arrival) and oldest <= others.arrival
+        horizon = None if read_before or before.event is None else before.event - delay_seconds * 1_000_000
+        kept = _kept_ids(spark, path, horizon)
+        if kept is not None:
+            first = first.join(kept, "event_id", "left_anti")
         stage = f"{path}/_stage-{batch_id}-{uuid.uuid4().hex[:12]}"
         first.select(*KEPT_COLUMNS).write.partitionBy("event_date").parquet(stage)
         stage_p, fs = _fs_path(spark, stage)
@@ -123,15 +170,12 @@ def start_first_arrival_dedup(
             name = status.getPath().getName()
             if not status.isDirectory() or not name.startswith("event_date="):
                 continue
-            target_p, _ = _fs_path(spark, f"{path}/{name}/batch_id={batch_id}")
+            target_p, _ = _fs_path(spark, f"{path}/{name}/batch_id={query_id}-{batch_id}")
             if not fs.exists(target_p):
                 fs.mkdirs(target_p.getParent())
                 fs.rename(status.getPath(), target_p)
         fs.delete(stage_p, True)
-        micros = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-        batch_newest = None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
-        candidates = [t for t in (newest, batch_newest) if t is not None]
-        _write_mark(spark, mark, max(candidates) if candidates else None)
+        _write_mark(spark, f"{commits}/{query_id}/{batch_id}", _furthest(before, Progress(*newest)))
         batch.unpersist()
 
     writer = counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -196,7 +240,12 @@ def hourly_click_heavy_ips(events: DataFrame, min_clicks: int = 3) -> DataFrame:
 
 
 def live_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Per-user sessions that end after ``gap`` without events."""
+    """Per-user sessions that end after ``gap`` without events.
+
+    Events are merged into sessions before they are shuffled, so a very active user
+    sends few rows to the task that holds their state.
+    """
+    events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     agg = (
         events.filter(F.col("user_id").isNotNull())
         .groupBy("user_id", F.session_window("timestamp", gap).alias("s"))

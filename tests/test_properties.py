@@ -84,7 +84,7 @@ def test_a_copy_in_a_later_micro_batch_is_not_kept_again(spark):
     run = new_run_dir(spark, "test-two-batches")
     spark.createDataFrame(first, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{run}/topic/a")
     spark.createDataFrame(second, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{run}/topic/b")
-    stream = read_topic_files(spark, f"{run}/topic/*", max_files_per_trigger=1)
+    stream = read_topic_files(spark, f"{run}/topic/*")
     query = ev.start_first_arrival_dedup(ev.counted_events(stream), f"{run}/kept", f"{run}/checkpoint",
                                          available_now=True)
     query.awaitTermination()
@@ -94,3 +94,28 @@ def test_a_copy_in_a_later_micro_batch_is_not_kept_again(spark):
         ("e1", 0, 0, "a1"), ("e2", 0, 1, "a1"), ("e3", 0, 3, "a1"),
     ]
     assert all(set(EVENT_FIELDS) <= set(r.asDict()) for r in kept)
+
+
+def test_a_new_checkpoint_over_a_kept_table_adds_only_new_events(spark):
+    from adpulse.jobs.streams import KEPT_SCHEMA
+    from adpulse.sources.topic import read_topic_files
+    from adpulse.streaming import events as ev
+
+    def event(offset, minute, event_id, event_minute=None):
+        stamp = f"2025-05-10T10:{minute if event_minute is None else event_minute:02}:00Z"
+        fields = {"event_id": event_id, "ad_id": "a1", "event_type": "click", "timestamp": stamp}
+        return _message(0, offset, f"2025-05-10 10:{minute:02}:00", fields)
+
+    run = new_run_dir(spark, "test-new-checkpoint")
+    # The copy of e1 arrives when the first one is long behind the horizon of a replay in small steps.
+    old = [event(0, 0, "e1"), event(1, 30, "e2"), event(2, 31, "e1", 0)]
+    new = [event(3, 32, "e3"), event(4, 33, "e2", 30), event(5, 50, "e4")]
+    spark.createDataFrame(old, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{run}/short/a")
+    for place, message in enumerate(old + new):
+        spark.createDataFrame([message], ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{run}/long/{place}")
+    for topic in ("short", "long", "long"):
+        stream = read_topic_files(spark, f"{run}/{topic}/*")
+        ev.start_first_arrival_dedup(ev.counted_events(stream), f"{run}/kept", new_run_dir(spark, "checkpoint"),
+                                     available_now=True).awaitTermination()
+        kept = sorted((r.event_id, r.offset) for r in spark.read.schema(KEPT_SCHEMA).parquet(f"{run}/kept").collect())
+        assert kept == [("e1", 0), ("e2", 1)] + ([("e3", 3), ("e4", 5)] if topic == "long" else [])

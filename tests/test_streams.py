@@ -158,8 +158,8 @@ def test_replayed_dedup_batches_write_nothing_twice(spark, odd_dir):
 
     run = new_run_dir(spark, "test-dedup-replay")
     for checkpoint in ("first", "second"):
-        # The second query has lost the first one's progress, so it replays
-        # batch 0 over the same table; the commit mark keeps it from writing.
+        # The second query has lost the first one's progress, so it reads all
+        # messages again over the same table.
         query = ev.start_first_arrival_dedup(
             ev.counted_events(topic_stream(spark, odd_dir)), f"{run}/kept", f"{run}/{checkpoint}",
             available_now=True,
