@@ -26,7 +26,7 @@ NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINY
 
 
 def _is_number(value: Column) -> Column:
-    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0).isin(*NUMBER_KINDS)
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*NUMBER_KINDS)
 
 
 def _event_time(value: Column) -> Column:
@@ -40,24 +40,13 @@ def _event_time(value: Column) -> Column:
     )
 
 
-def parse_event(text: Column) -> Column:
-    """Parse JSON text into the event struct.
+def _once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """``keep`` and new columns, each worked out once per row.
 
-    Numbers in text fields are read as variants too, which keeps long ones exact.
+    Spark puts the expression of a plain column wherever the column is used, filters
+    included, and would parse a payload again for each use. It doesn't look through ``inline``.
     """
-    single = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)) == 1
-    strict = F.when(single, text)
-    texts = F.from_json(strict, ", ".join(f"`{name}` string" for name in TEXT_FIELDS), STRICT)
-    values = F.from_json(strict, ", ".join(f"`{name}` variant" for name in EVENT_FIELDS), STRICT)
-    fields = [
-        F.when(_is_number(values[name]), F.to_json(values[name])).otherwise(texts[name]).alias(name)
-        for name in TEXT_FIELDS
-    ]
-    return F.struct(*fields, _event_time(values["timestamp"]).alias("timestamp"))
-
-
-def event_columns(struct_col: str = "event") -> list[Column]:
-    return [F.col(f"{struct_col}.{name}").alias(name) for name in EVENT_FIELDS]
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -65,7 +54,24 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
     The message ``timestamp`` clashes with the event's, so keep it under
     another name first (for example with ``ingest_ts``).
+
+    A payload is read twice: its fields as text, and as variants, which keep long numbers
+    exact. Once it stands in a list and once in an object, as the parser passes over what
+    follows the closing bracket: no text after a payload can close both.
     """
     keep = keep or []
-    parsed = messages.select(*keep, parse_event(payload_text(F.col("value"))).alias("event"))
-    return parsed.select(*keep, *event_columns("event"))
+    text = payload_text(F.col("value"))
+    as_text = ", ".join(f"`{name}`: string" for name in TEXT_FIELDS)
+    as_variant = ", ".join(f"`{name}`: variant" for name in EVENT_FIELDS)
+    parsed = _once(
+        messages,
+        keep,
+        _listed=F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{as_text}>>", STRICT),
+        _held=F.from_json(F.concat(F.lit('{"event":'), text, F.lit("}")), f"struct<event: struct<{as_variant}>>", STRICT),
+    )
+    texts, values = F.get("_listed", F.lit(0)), F.when(F.size("_listed") == 1, F.col("_held.event"))
+    fields = {
+        name: F.when(values.isNotNull(), F.when(_is_number(values[name]), F.to_json(values[name])).otherwise(texts[name]))
+        for name in TEXT_FIELDS
+    }
+    return _once(parsed, keep, **fields, timestamp=_event_time(values["timestamp"]))

@@ -35,7 +35,8 @@ def decoded(spark, *payloads):
 
 @pytest.mark.parametrize(
     "payload",
-    ['{"event_id": "a"} xyz', '{"event_id": "a"}{"event_id": "b"}', "{'event_id': 'a'}", '{"event_id": NaN}', "[1]", "1", "", "null"],
+    ['{"event_id": "a"} xyz', '{"event_id": "a"}{"event_id": "b"}', "{'event_id': 'a'}", '{"event_id": NaN}', "[1]", "1", "", "null",
+     '{"event_id": "a"}]', '{"event_id": "a"}}', '{"event_id": "a"}],[{"event_id": "b"}', '{"event_id": "a"},"event":{"event_id": "b"}'],
 )
 def test_payloads_that_are_not_one_object(spark, payload):
     assert not any(v for k, v in decoded(spark, payload)[0].items() if k != "n")
@@ -57,6 +58,12 @@ def test_numbers_and_times(spark):
     assert [r["micros"] for r in rows] == [ten + 500_000, None, None, ten, ten, None, None]
 
 
+def test_payloads_are_parsed_once_whatever_uses_the_fields(spark):
+    made = spark.createDataFrame([(b'{"event_id": "a"}',)], "value binary")
+    plan = with_status(decode_messages(made)).filter("status = 'valid'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2
+
+
 def test_missing_event_type_is_rejected(spark):
     row = [("e", "u", "a", None, None, None, None, NOON)]
     assert with_status(spark.createDataFrame(row, EVENT_SCHEMA)).first().status == "bad_event_type"
