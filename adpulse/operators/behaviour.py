@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
-from adpulse.operators.sequence import chunked_fill_forward, chunked_lag, time_chunk
+from adpulse.operators.sequence import chunked_lag, time_chunk
+from adpulse.session import ensure_checkpoint_dir
 
 SESSION_GAP_SECONDS = 1800
 DOUBLE_CLICK_SECONDS = 5
@@ -19,29 +21,45 @@ def _seconds_between(later: str, earlier: str):
 def user_sessions(silver: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per user: a new one starts after more than ``gap_seconds`` idle.
 
-    The previous event and the session start are found per (user, hour)
-    chunk, so a very active user is spread over many tasks.
+    Each hour of a user is cut into parts of a session on its own and summed up per ad, so
+    a very active user is spread over many tasks. Only one row for each part is then put
+    in order per user, to join the parts that continue across hours.
     """
-    ev = silver.filter(F.col("user_id").isNotNull()).select(
-        "user_id", "ad_id", "event_type", "timestamp", "event_id"
+    ensure_checkpoint_dir(silver.sparkSession)
+    part = ["user_id", "_hour", "_part"]
+
+    def opens(before: WindowSpec) -> Column:
+        idle = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(before))
+        return F.coalesce(idle > gap_seconds * 1_000_000, F.lit(True))
+
+    events = silver.filter(F.col("user_id").isNotNull()).select(
+        "user_id", "ad_id", "event_type", F.col("timestamp").alias("session_start"),
+        F.col("timestamp").alias("session_end"), time_chunk(F.col("timestamp"), 3600).alias("_hour"),
     )
-    chunk = time_chunk(F.col("timestamp"), 3600)
-    with_prev = chunked_lag(ev, ["user_id"], ["timestamp", "event_id"], chunk, ["timestamp"])
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(
-            F.col("prev_timestamp").isNull()
-            | (_seconds_between("timestamp", "prev_timestamp") > gap_seconds),
-            F.col("timestamp"),
-        ),
+    in_hour = Window.partitionBy("user_id", "_hour").orderBy("session_start")
+    parts = (
+        events.withColumn("_opens", opens(in_hour).cast("int"))
+        .withColumn("_part", F.sum("_opens").over(in_hour))
+        .groupBy(*part, "ad_id")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("event_type") == "click").alias("clicks"),
+        )
+        .checkpoint()
     )
-    tagged = chunked_fill_forward(
-        starts, ["user_id"], ["timestamp", "event_id"], chunk, "_start", "session_start"
+    in_order = Window.partitionBy("user_id").orderBy("_hour", "_part")
+    starts = (
+        parts.groupBy(*part)
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
+        .withColumn("_start", F.when(opens(in_order), F.col("session_start")))
+        .select(*part, F.max("_start").over(in_order).alias("session_start"))
     )
-    sessions = tagged.groupBy("user_id", "session_start").agg(
-        F.max("timestamp").alias("session_end"),
-        F.count("*").alias("events"),
-        F.count_if(F.col("event_type") == "click").alias("clicks"),
+    sessions = parts.drop("session_start").join(starts, part).groupBy("user_id", "session_start").agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum("clicks").alias("clicks"),
         F.count_distinct("ad_id").alias("ads"),
     )
     return sessions.select(
