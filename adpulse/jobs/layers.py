@@ -44,19 +44,21 @@ def gold_sql(spark: SparkSession, data_dir: str, date_from=None, date_to=None, a
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with its status; valid rows and rejects are also stored."""
+    """Every message with its status; valid rows and rejects are also stored.
+
+    One pass writes both tables, ``table=valid`` and ``table=quarantine``. Only rejects
+    keep their raw value.
+    """
     run = new_run_dir(spark, "validated")
-    judged = validated_rows(inputs.messages(spark, data_dir))
-    judged.write.partitionBy("status").parquet(f"{run}/judged")
-    stored = spark.read.parquet(f"{run}/judged")
-    stored.filter(F.col("status") == "valid").select(*VALIDATED_COLUMNS).write.parquet(f"{run}/valid")
-    stored.filter(F.col("status") != "valid").select(
-        *VALIDATED_COLUMNS, "ingest_ts", "value"
-    ).write.parquet(f"{run}/quarantine")
-    cols = VALIDATED_COLUMNS
-    return spark.read.parquet(f"{run}/valid").select(*cols).unionByName(
-        spark.read.parquet(f"{run}/quarantine").select(*cols)
+    rejected = F.col("status") != "valid"
+    judged = validated_rows(inputs.messages(spark, data_dir)).select(
+        *VALIDATED_COLUMNS,
+        F.when(rejected, F.col("ingest_ts")).alias("ingest_ts"),
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, "quarantine").otherwise("valid").alias("table"),
     )
+    judged.write.partitionBy("table").parquet(run)
+    return spark.read.schema(judged.schema).parquet(run).select(*VALIDATED_COLUMNS)
 
 
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ file-system URI (object stores included).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # Trigger interval of the continuous ingest.
@@ -47,6 +48,30 @@ def append_table(
     return writer.start(path)
 
 
+def query_id(batch: DataFrame) -> str:
+    """The id of the stream that a micro-batch belongs to; it is kept in the checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def write_messages_once(rows: DataFrame, path: str, query: str, batch_id: int) -> None:
+    """Store a micro-batch's messages in a folder of their own, ``batch_id=<query>-<number>``.
+
+    A repeated micro-batch replaces its folder. A stream with a new checkpoint may read
+    messages again that an earlier stream stored in the same table: those are left out, by
+    partition and offset. Only offsets from the batch's first one on are looked up.
+    """
+    spark = rows.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    others = [f"{path}/{n}" for n in names if n.startswith("batch_id=") and not n.startswith(f"batch_id={query}-")]
+    first = rows.agg(F.min("offset")).first()[0] if others else None
+    if first is not None:
+        stored = spark.read.schema("partition int, offset long").parquet(*others).filter(F.col("offset") >= first)
+        rows = rows.join(stored, ["partition", "offset"], "left_anti").select(*rows.columns)
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={query}-{batch_id}")
+
+
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
                schema=None) -> DataFrame:
     """Read one layer as the input of the next, as a batch or as a stream.

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adpulse.sources.tables import query_id
 from adpulse.streaming.ingest import validated_rows
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -146,12 +147,12 @@ def start_first_arrival_dedup(
     spark = counted.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        query = query_id(batch)
         commits = f"{path}/_commits"
-        if _read_mark(spark, f"{commits}/{query_id}/{batch_id}") is not None:
+        if _read_mark(spark, f"{commits}/{query}/{batch_id}") is not None:
             return
-        others = _progress_of_others(spark, commits, query_id)
-        before = _furthest(others, _read_mark(spark, f"{commits}/{query_id}/{batch_id - 1}") or Progress())
+        others = _progress_of_others(spark, commits, query)
+        before = _furthest(others, _read_mark(spark, f"{commits}/{query}/{batch_id - 1}") or Progress())
         batch = batch.persist()
         oldest, *newest = batch.agg(
             F.min(F.unix_micros("ingest_ts")), F.max(F.unix_micros("timestamp")), F.max(F.unix_micros("ingest_ts"))
@@ -170,12 +171,12 @@ def start_first_arrival_dedup(
             name = status.getPath().getName()
             if not status.isDirectory() or not name.startswith("event_date="):
                 continue
-            target_p, _ = _fs_path(spark, f"{path}/{name}/batch_id={query_id}-{batch_id}")
+            target_p, _ = _fs_path(spark, f"{path}/{name}/batch_id={query}-{batch_id}")
             if not fs.exists(target_p):
                 fs.mkdirs(target_p.getParent())
                 fs.rename(status.getPath(), target_p)
         fs.delete(stage_p, True)
-        _write_mark(spark, f"{commits}/{query_id}/{batch_id}", _furthest(before, Progress(*newest)))
+        _write_mark(spark, f"{commits}/{query}/{batch_id}", _furthest(before, Progress(*newest)))
         batch.unpersist()
 
     writer = counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)

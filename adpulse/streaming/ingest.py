@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions.decode import decode_messages
 from adpulse.operators.validate import with_status
 from adpulse.schema import EVENT_FIELDS
-from adpulse.sources.tables import TRIGGER_INTERVAL, append_table
+from adpulse.sources.tables import TRIGGER_INTERVAL, append_table, query_id, write_messages_once
 
 PREVIEW_ROWS = 20
 
@@ -64,9 +64,9 @@ def validate_stream(
 ) -> StreamingQuery:
     """Send valid events to one table and rejects (reason and raw value) to quarantine.
 
-    One query writes both outputs from each micro-batch; every write goes to
-    a folder named by the batch id and replaces it, so a batch replayed
-    after a failure rewrites the same rows instead of adding them.
+    One query writes both outputs from each micro-batch, each message once: neither a
+    batch repeated after a failure nor a new checkpoint over the same tables doubles or
+    replaces what is stored.
     """
     judged = validated_rows(messages)
 
@@ -76,8 +76,8 @@ def validate_stream(
         rejects = batch.filter(F.col("status") != "valid").select(
             *VALIDATED_COLUMNS, "ingest_ts", "value"
         )
-        valid.write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        write_messages_once(valid, valid_path, query_id(batch), batch_id)
+        write_messages_once(rejects, quarantine_path, query_id(batch), batch_id)
         batch.unpersist()
 
     writer = judged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

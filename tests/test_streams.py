@@ -185,3 +185,59 @@ def test_stream_reach_counts_stay_within_the_late_event_bounds(spark, odd_dir):
     _check_bounds(got, low, high)
     # Reach counts distinct users, so impressions without a user can leave it at 0.
     assert all(0 <= r.reach <= r.impressions for r in rows)
+
+
+def test_new_checkpoints_neither_double_nor_replace_stored_messages(spark, odd_dir):
+    from adpulse.jobs.streams import topic_stream
+    from adpulse.streaming.ingest import validate_stream
+    from adpulse.streaming.upkeep import traffic_stream, traffic_windows
+
+    run = new_run_dir(spark, "test-new-checkpoint")
+    messages = inputs.messages(spark, odd_dir)
+    early = messages.filter("offset % 2 = 0")
+    early.write.parquet(f"{run}/early/ad_messages.parquet")
+    for data_dir, checkpoint in ((f"{run}/early", "first"), (odd_dir, "second"), (odd_dir, "third")):
+        stream = topic_stream(spark, data_dir)
+        for query in (
+            validate_stream(stream, f"{run}/valid", f"{run}/quarantine", f"{run}/{checkpoint}-v", available_now=True),
+            traffic_stream(stream, f"{run}/partials", f"{run}/{checkpoint}-t", available_now=True),
+        ):
+            query.awaitTermination()
+    cols = ["partition", "offset", "status"]
+    stored = spark.read.parquet(f"{run}/valid").select(*cols).unionByName(
+        spark.read.parquet(f"{run}/quarantine").select(*cols)
+    )
+    assert _rows(stored, cols) == _rows(layers.validate_events(spark, odd_dir).distinct(), cols)
+    wanted = streams.stream_traffic(spark, odd_dir)
+    assert _rows(traffic_windows(spark, f"{run}/partials"), wanted.columns) == _rows(wanted, wanted.columns)
+
+
+def test_stream_silver_equals_the_silver_rows_of_the_kept_events(spark, odd_dir):
+    kept = {r.event_id: r for r in streams.stream_dedup(spark, odd_dir).collect()}
+    rows = streams.stream_silver(spark, odd_dir).collect()
+    assert len(rows) == len(kept)
+    for r in rows:
+        source = kept[r.event_id]
+        assert (r.user_id, r.ad_id, r.event_type, r.timestamp) == (
+            source.user_id, source.ad_id, source.event_type, source.timestamp
+        )
+        assert r.device_class is not None
+
+
+def test_click_heavy_addresses_by_hour(spark):
+    from datetime import timedelta
+
+    from adpulse.streaming.events import hourly_click_heavy_ips
+    from tests.rows import ts
+
+    noon = ts("2025-05-10 12:00:00")
+    # Made-up traffic: address, minutes after noon, clicks, impressions.
+    traffic = [("10.0.0.1", 0, 3, 3), (" 10.0.0.2", 5, 2, 0), ("10.0.0.3", 9, 3, 4), ("10.0.0.1", 61, 2, 0), (None, 1, 9, 0), (" ", 1, 9, 0)]
+    rows = [
+        (ip, kind, noon + timedelta(minutes=at))
+        for ip, at, clicks, shown in traffic
+        for kind in ["click"] * clicks + ["impression"] * shown
+    ]
+    frame = spark.createDataFrame(rows, "ip_address string, event_type string, timestamp timestamp")
+    found = [(r.ip_address, r.events, r.clicks) for r in hourly_click_heavy_ips(frame).collect()]
+    assert found == [("10.0.0.1", 6, 3)]
