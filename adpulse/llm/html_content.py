@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from adpulse.llm.labelled_pages import PAGES
 
 #: Comments, markup declarations, raw elements and tags; attribute values may hold ">".
+#: A drawing may end within its own tag; HTML's other elements can't.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|svg|iframe|object|canvas|textarea|select|title)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
@@ -31,6 +33,11 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var img wbr br".split()
 )
+#: Elements of formulas: their text belongs to the element around the formula.
+_MATH = frozenset(
+    "math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split()
+)
 #: Elements that end when one of the second kind begins inside them.
 _ENDED_BY = {
     "p": frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()),
@@ -66,6 +73,10 @@ class Page:
             if tag is None:
                 continue
             tag = tag.lower()
+            if tag in _MATH:
+                if not found[2]:  # 1 over 2 is not 12
+                    self.pieces.append((stack[-1], " "))
+                continue
             if found[2]:
                 links -= self._close(stack, tag)
                 continue

@@ -106,6 +106,18 @@ def test_main_text_of_an_unseen_page():
         assert "never" not in main_text(odd, model)
 
 
+def test_text_after_drawings_and_around_formulas_stays():
+    model = train()
+    middle = [
+        '<svg class="icon" width="9"/>', "<svg/>", '<svg><path d="M0"/><text>drawn</text></svg>', "<math/>", "<title-card></title-card>", "<object-list></object-list>",
+    ]
+    for inline in middle:
+        text = main_text(f"<body><article><p>{PARAGRAPH}</p>{inline}<p>{PARAGRAPH}</p></article></body>", model)
+        assert text.split("\n") == [PARAGRAPH.strip()] * 2, inline
+    formula = "<math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><mspace/></math>"
+    assert main_text(f"<body><article><p>{PARAGRAPH}Here {formula} holds.</p></article></body>", model) == f"{PARAGRAPH}Here x = 1 2 holds."
+
+
 def test_deep_pages_do_not_fail():
     text = main_text("<div>" * 5000 + f"<p>{PARAGRAPH}" + "</div>" * 5000, train())
     assert text in ("", PARAGRAPH.strip())
