@@ -22,6 +22,19 @@ BOILERPLATE = (
     r"|enable javascript|click here|read more|sign (in|up)\b|log ?in\b|subscribe|share (this|on)|follow us|skip to (main )?content)"
 )
 
+#: A short line of bare words, such as a menu has: four words and 40 characters at most.
+_WORD = r"[\p{L}\p{M}\p{N}&'’\-]*+"
+_MENU_LINE = (
+    rf"(?=[^\n]{{1,40}}+(?:\n|\z))(?=[^\n]*\p{{L}})[\x20\t]*+[\p{{L}}\p{{N}}]{_WORD}(?:[\x20\t]++(?=[^\s]){_WORD}){{0,3}}+[\x20\t\r]*+(?=\n|\z)"
+)
+#: Three or more menu lines on end are navigation, unless a line with a colon announces
+#: them as a list; the first group holds such a list. Possessive, so long runs need no stack.
+MENU_RUNS = rf"((?:\A|\n)[^\n]*[:：][\x20\t\r]*(?:\n{_MENU_LINE})++)|(?:(?:\A|\n){_MENU_LINE}){{3,}}+"
+#: Marks that end or divide sentences. Scripts that write sentences without any count as such.
+SENTENCE_MARKS = r"[.,;:?!…。，、！？；：؟،۔।॥።\u0E00-\u0EFF\u0F00-\u0FFF\u1000-\u109F\u1780-\u17FF]"
+#: So many words without a sentence mark are a list of terms. Wrapped prose has shorter lines.
+UNBROKEN_WORDS = 30
+
 MIN_WORDS = 50
 MOST_REPEATED = 50
 MOST_MARKS = 7
@@ -29,6 +42,17 @@ SHORT_LINE = 200
 MOST_LOST = 40
 
 
+def _items(mark: str, least: int) -> str:
+    """Pattern of a line that is nothing but short items, with so many marks between them at least."""
+    word = rf"(?!{mark}(?:\s|\z))[^\s.?!…|»›•·]++"
+    item = rf"{word}(?:\s++{word}){{0,4}}+"
+    return rf"\A\s*+(?:{mark}\s*+)?+{item}(?:\s*+{mark}\s*+{item}){{{least},}}+\s*+(?:{mark}\s*+)?+\z"
+
+
+#: Bars and bullets divide items; a lone slash or angle may also stand in a title or formula.
+SHORT_ITEMS = f"{_items('[|»›•·]', 1)}|{_items('[/>]', 2)}"
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Use a value several times in an expression but work it out once."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
@@ -81,11 +105,24 @@ def repeated_words(of: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is running text: not a menu, a table, boilerplate or noise.
+    """Whether a line may be running text: not a menu, a table, boilerplate or noise.
 
     Only short lines are taken for boilerplate; a paragraph may well speak of cookies.
+    Headings and items of lists need no sentence marks, but long lines do.
     """
-    return (100 * _count(line, MARKS) <= MOST_MARKS * F.length(line)) & ~((F.length(line) <= SHORT_LINE) & line.rlike(BOILERPLATE))
+    unbroken = ~line.rlike(SENTENCE_MARKS) & (F.size(words(line)) >= UNBROKEN_WORDS)
+    return (
+        (100 * _count(line, MARKS) <= MOST_MARKS * F.length(line))
+        & ~((F.length(line) <= SHORT_LINE) & line.rlike(BOILERPLATE))
+        & ~line.rlike(SHORT_ITEMS)
+        & ~unbroken
+    )
+
+
+def passing_lines(lines: Column) -> Column:
+    """The lines of an array that are running text, its headings or its lists."""
+    rest = F.split(F.regexp_replace(F.array_join(lines, "\n"), MENU_RUNS, "$1"), "\n")
+    return F.filter(rest, lambda x: (x != "") & line_passes(x))
 
 
 def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -108,7 +145,7 @@ def clean_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda x: F.struct(
             (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"),
             F.length(F.array_join(x, "\n")).alias("chars"),
-            F.array_join(F.filter(x, line_passes), "\n").alias("clean"),
+            F.array_join(passing_lines(x), "\n").alias("clean"),
         ),
     )
     rows = docs.withColumns({"_words": of_words, "_lines": of_lines, "n_symbols": _count(full, SYMBOLS).cast("long")}).withColumns(

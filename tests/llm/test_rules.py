@@ -68,3 +68,22 @@ def test_line_figures(documents, prose):
         assert not (r.base_failed and r.kept)
     assert rows[6].kept and rows[13].kept and rows[13].clean_text == clean
     assert not rows[8].kept and not rows[9].kept
+
+
+def test_menus_of_plain_words_go_but_headings_and_lists_stay(documents, prose):
+    body = ", ".join(prose(12) for _ in range(6)) + "."
+    menus = [
+        "Home\nProducts\nContact us", "About our company | Contact customer service", "Home / Our products / Running shoes",
+        " ".join(f"Topic{i}" for i in range(40)), "\n".join(f"Page {i}" for i in range(20_000)),
+    ]
+    others = [
+        "The old path", "The old path\nA walk in May", "You need:\nflour\ntwo eggs\nmilk", "- flour\n- two eggs\n- milk\n- salt",
+        "1. Mix the flour\n2. Add two eggs\n3. Wait", "• warm clothes for the night", "Rain or snow / what to wear", "a line of prose that was wrapped\nat its margin and so has no mark\nuntil the sentence ends here.",
+    ]
+    texts = [f"{x}\n{body}" for x in menus + others] + ["\n".join(f"Topic{i} number{i}" for i in range(60))]
+    rows = {r.doc_id: r for r in clean_lines(documents(texts)).collect()}
+    assert [rows[i].clean_text for i in range(len(menus))] == [body] * len(menus)
+    for i, text in enumerate(others, len(menus)):
+        assert rows[i].clean_text == texts[i], text
+    last = rows[len(texts) - 1]
+    assert not last.base_failed and not last.kept
