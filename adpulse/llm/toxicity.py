@@ -3,8 +3,10 @@
 Both models give a word its own discounted count, then what they know of words with the
 same beginning (counted as Kneser and Ney do, by distinct words rather than uses), and at
 last counts that they share. A rare word thus has nearly the same probability in either
-and says little, while a new form of a known insult still counts. A passage is scored by
-the difference of the two log-likelihoods per word; a text is as toxic as its worst
+and says little, while a new form of a known insult still counts. Sequences of two and
+three words that several texts share are counted too, so ordinary words may form a toxic
+expression; what is not known of a sequence follows from its parts. A passage is scored
+by the difference of the two log-likelihoods per word; a text is as toxic as its worst
 passage.
 """
 
@@ -15,11 +17,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import pass_few_rows, saved
-from adpulse.llm.words import ALPHANUMERIC, word_blocks
+from adpulse.llm.words import ALPHANUMERIC, mix, word_blocks
 
 #: Bytes of a word's beginning that related forms share.
 STEM = 5
@@ -28,56 +31,96 @@ PASSAGE = 3
 #: Discounts of word counts and of distinct forms. A word of a single text is no evidence.
 WORD_DISCOUNT = 1.0
 FORM_DISCOUNT = 0.75
-#: Weights that every task holds at most, of words and of beginnings each: those that
-#: change scores most. Other words count by their beginning.
-MOST_WEIGHTS = 500_000
-#: Bits of the filter that finds documents with a label before they are joined.
-FILTER_BITS = 1 << 24
+#: Rows of one block of a look-up table. A task keeps a table of one block; of others it reads
+#: one block after the other, for more words at a time.
+BLOCK_ROWS = 4_000_000
+CHUNK_WORDS = 50_000
+MANY_WORDS = 300_000
+#: Bits of a key that a block's filter goes by.
+FILTER_BITS = 24
 #: One in so many labelled texts sets the scale of scores and is not counted.
 SCALE_PART = 5
 TOXIC_FROM = 0.7
 
 
+def _slot(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte of a filter that a key goes by, and its bit there."""
+    slot = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.uint32)
+    return slot >> 3, np.uint8(1) << (slot & 7).astype(np.uint8)
+
+
+class Table(NamedTuple):
+    """Figures by 64-bit key, in blocks by remainder of the key."""
+
+    blocks: list[Broadcast]
+    width: int
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row of figures for each key, 0 for unknown ones, and which are known."""
+        out, known = np.zeros((len(wanted), self.width), np.float32), np.zeros(len(wanted), dtype=bool)
+        block_of = wanted.view(np.int64) % max(len(self.blocks), 1)
+        for b, block in enumerate(self.blocks):
+            mine = np.flatnonzero(block_of == b)
+            # Broadcast.value would keep every block in memory.
+            path = getattr(block, "_path", None) if len(self.blocks) > 1 else None
+            keys, values, filled = block.load_from_path(path) if path else block.value
+            byte, bit = _slot(wanted[mine])
+            mine = mine[(filled[byte] & bit) > 0]  # most sequences of a text are unknown
+            if len(mine):
+                at = np.minimum(np.searchsorted(keys, wanted[mine]), len(keys) - 1)
+                found = keys[at] == wanted[mine]
+                out[mine[found]], known[mine[found]] = values[at[found]], True
+        return out, known
+
+
+def shared_table(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> Table:
+    """Hand all rows (a key and its figures) to the tasks, one block after the other."""
+    key, *figures = rows.columns
+    rows = saved(rows, "table")
+    count = -(-rows.count() // block_rows)
+    if count > 1:
+        rows = saved(rows.withColumn("block", F.pmod(key, F.lit(count))).repartition(count, "block").sortWithinPartitions("block"), "table-blocks")
+    blocks = []
+    for b in range(count):
+        found = (rows.filter(F.col("block") == b) if count > 1 else rows).toArrow()
+        keys = found[key].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        values = np.stack([found[f].to_numpy().astype(np.float32) for f in figures], axis=1)
+        filled = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+        np.bitwise_or.at(filled, *_slot(keys))
+        blocks.append(rows.sparkSession.sparkContext.broadcast((keys[order], values[order], filled)))
+    return Table(blocks, len(figures))
+
+
 class ToxicityModel(NamedTuple):
-    words: np.ndarray
-    word_weights: np.ndarray
-    stems: np.ndarray
-    stem_weights: np.ndarray
+    words: Table
+    stems: Table
+    pairs: Table
+    triples: Table
     slope: float = 1.0
     offset: float = 0.0
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, text: str, key: str, label: str) -> DataFrame:
-    """(text, toxic, part) of the documents with a label.
+    """(text, toxic, part) of the documents with a label, which are found without a shuffle of texts."""
 
-    A bitmap of labelled keys, of fixed size, keeps most other texts out of the shuffle.
-    """
-    known = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("toxic"))
-    slot = F.pmod(F.xxhash64(F.col("key")), F.lit(FILTER_BITS))
-    rows = (
-        known.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-        .collect()
+    def hashed() -> Column:
+        return F.xxhash64(F.col(key).cast("string"))
+
+    known = shared_table(
+        labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(hashed().alias("key")).agg(F.max((F.col(label) > 0).cast("int")).alias("toxic"))
     )
-    # Spark numbers buckets from 1, each of 32,768 bits; slot 0 stands in a bucket before them.
-    width = 32_768
-    bits = np.zeros(FILTER_BITS + 2 * width, dtype=bool)
-    for row in rows:
-        start = row["bucket"] * width
-        bits[start : start + width] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
-
-    @F.arrow_udf("boolean")
-    def may_be_known(bucket: pa.Array, position: pa.Array) -> pa.Array:
-        at = bucket.to_numpy() * width + position.to_numpy()
-        return pa.array((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    @F.arrow_udf("int")
+    def label_of(keys: pa.Array) -> pa.Array:
+        toxic, found = known.look_up(keys.to_numpy(zero_copy_only=False).view(np.uint64))
+        return pa.array(toxic[:, 0].astype(np.int32), mask=~found)
 
     return (
-        docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .filter("key is not null and text is not null")
-        .filter(may_be_known(F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)))
-        .join(known, "key")
-        .select("text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("text"), F.lit(SCALE_PART)).alias("part"))
+        docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull())
+        .select(F.col(text).alias("text"), label_of(hashed()).alias("toxic"))
+        .filter("toxic is not null")
+        .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(SCALE_PART)))
     )
 
 
@@ -110,14 +153,63 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def sequences(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``size`` words from each word on, and whether the text has as many."""
+    out = np.full(len(hashes), size, np.uint64)
+    for k in range(size):
+        out[: len(out) - k] = out[: len(out) - k] * np.uint64(0xD1342543DE82EF95) + hashes[k:]
+    return mix(out), np.arange(len(hashes)) + size <= np.repeat(bounds[1:], np.diff(bounds))
+
+
+def _count_sequences(texts: DataFrame, size: int, parts: Table | None = None) -> DataFrame:
+    """In how many toxic and other texts each sequence stands, if in two of a kind.
+
+    A sequence is in no more texts than its ``parts``, the known ones that are a word shorter.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch["toxic"].to_numpy() > 0
+            for first, hashes, bounds, _ in _chunks(batch["text"], *([parts] if parts else [])):
+                found, whole = sequences(hashes, bounds, size)
+                if parts is not None:
+                    known = parts.look_up(sequences(hashes, bounds, size - 1)[0])[1]
+                    whole &= known & np.r_[known[1:], False]
+                row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[whole]
+                found = found[whole]
+                order = np.lexsort((row, found))
+                found, row = found[order], row[order]
+                new = np.ones(len(order), dtype=bool)
+                new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
+                values, place = np.unique(found[new], return_inverse=True)
+                bad = np.bincount(place, toxic[first + row[new]], len(values)).astype(np.int64)
+                every = np.bincount(place, minlength=len(values))
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(bad), pa.array(every - bad)], ["key", "toxic", "other"])
+
+    return (
+        texts.select("text", "toxic").mapInArrow(count, "key long, toxic long, other long")
+        .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).filter("toxic > 1 or other > 1")
+    )
+
+
+def _support(counts: DataFrame, toxic_share: float) -> DataFrame:
+    """How far the discounted counts of a sequence outweigh what its parts say, in either kind.
+
+    The counts are set against those that both kinds share.
+    """
+    both = F.col("toxic") + F.col("other")
+    share = {"toxic": toxic_share, "other": 1 - toxic_share}
+    return counts.select("key", *[(F.greatest(F.col(c) - WORD_DISCOUNT, F.lit(0.0)) / both / max(share[c], 1e-9)).alias(c) for c in share])
+
+
 def _share(count: Column, discount: float, total: float, kinds: float, lower: Column) -> Column:
     """Interpolated Kneser-Ney: the discounted count, and the discounts dealt by a lower model."""
     total = max(float(total or 0), 1.0)
     return F.greatest(count - discount, F.lit(0.0)) / total + discount * max(float(kinds or 0), 1.0) / total * lower
 
 
-def _weights(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Log-likelihood ratio of words and of beginnings of words."""
+def _weights(counts: DataFrame) -> tuple[Table, Table, float]:
+    """Log-likelihood ratios of words and of beginnings of words, and the share of toxic texts in all counts."""
     stems = saved(
         counts.groupBy("stem").agg(
             *[F.sum((F.col(c) > 1).cast("long")).alias(f"{c}_forms") for c in ("toxic", "other")],
@@ -142,49 +234,52 @@ def _weights(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.n
         p = {c: _share(own[c], WORD_DISCOUNT, totals[c], totals[f"{c}_kinds"], lower[c]) for c in own}
         return F.log(p["toxic"] / p["other"])
 
-    by_stem = stems.select("stem", ratio(0.0, 0.0, 1.0).alias("weight"), "uses")
-    by_word = (
-        counts.join(stems, "stem")
-        .select(
-            "word",
-            ratio(F.col("toxic"), F.col("other"), (F.col("toxic") + F.col("other")) / F.col("uses")).alias("weight"),
-            ratio(0.0, 0.0, 1.0).alias("otherwise"),
-            (F.col("toxic") + F.col("other")).alias("uses"),
-        )
-        .withColumn("effect", F.abs(F.col("weight") - F.col("otherwise")) * F.col("uses"))
+    by_stem = stems.select("stem", ratio(0.0, 0.0, 1.0).alias("weight"))
+    by_word = counts.join(stems, "stem").select(
+        "word", ratio(F.col("toxic"), F.col("other"), (F.col("toxic") + F.col("other")) / F.col("uses")).alias("weight")
     )
-
-    def table(rows: DataFrame, key: str, effect: Column) -> tuple[np.ndarray, np.ndarray]:
-        found = rows.orderBy(effect.desc(), key).limit(most).select(key, "weight").toArrow()
-        keys, weights = found[key].to_numpy().view(np.uint64), found["weight"].to_numpy()
-        order = np.argsort(keys)
-        return keys[order], weights[order].astype(np.float32)
-
-    return *table(by_word, "word", F.col("effect")), *table(by_stem, "stem", F.abs("weight") * F.col("uses"))
-
-
-def _look_up(keys: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted)), np.zeros(len(wanted), dtype=bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    known = keys[at] == wanted
-    return np.where(known, weights[at], 0.0), known
+    return shared_table(by_word), shared_table(by_stem), totals["toxic"] / (totals["toxic"] + totals["other"])
+
+
+def _chunks(texts: pa.Array, *tables: Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, words, row bounds, beginnings of words) for runs of rows with few enough words to look up in the tables at once."""
+    most = MANY_WORDS if any(len(t.blocks) > 1 for t in tables) else CHUNK_WORDS
+    held, first, size = [], 0, 0
+    for (_, end, (hashes, bounds)), (_, _, (stems, _)) in zip(word_blocks(texts, ALPHANUMERIC), word_blocks(texts, ALPHANUMERIC, STEM), strict=True):
+        held.append((hashes, bounds[1:] + size, stems))
+        size += len(hashes)
+        if size >= most or end == len(texts):
+            hashes, bounds, stems = (np.concatenate(x) for x in zip(*held, strict=True))
+            yield first, hashes, np.r_[0, bounds], stems
+            held, first, size = [], end, 0
+
+
+def _with_support(parts: np.ndarray, table: Table, keys: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of sequences, from that of their parts and their own counts."""
+    own, known = table.look_up(keys)
+    half = np.clip(parts[known] / 2, -50, 50)
+    out = parts.copy()
+    out[known] = np.log((own[known, 0] + np.exp(half)) / (own[known, 1] + np.exp(-half)))
+    return out
 
 
 def worst_passages(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """Per text, the largest log-likelihood ratio per word of a passage; 0 without words."""
     out = np.zeros(len(texts))
-    blocks = zip(word_blocks(texts, ALPHANUMERIC), word_blocks(texts, ALPHANUMERIC, STEM), strict=True)
-    for (first, end, (hashes, bounds)), (_, _, (stems, _)) in blocks:
+    for first, hashes, bounds, stems in _chunks(texts, *model[:4]):
         if not len(hashes):
             continue
-        weight, known = _look_up(model.words, model.word_weights, hashes)
-        weight[~known] = _look_up(model.stems, model.stem_weights, stems[~known])[0]
-        total = np.r_[0.0, np.cumsum(weight)]
-        at = np.arange(len(hashes))
-        last = np.minimum(at + PASSAGE, np.repeat(bounds[1:], np.diff(bounds)))
+        found, known = model.words.look_up(hashes)
+        word = found[:, 0].astype(float)
+        word[~known] = model.stems.look_up(stems[~known])[0][:, 0]
+        after = np.r_[word[1:], 0.0]
+        keys, two = sequences(hashes, bounds, 2)
+        pair = np.where(two, _with_support(word + after, model.pairs, keys), word)
+        keys, three = sequences(hashes, bounds, PASSAGE)
+        # The middle word is in both pairs.
+        passage = np.where(three, _with_support(pair + np.r_[pair[1:], 0.0] - after, model.triples, keys), pair)
         full = np.flatnonzero(np.diff(bounds))
-        out[first + full] = np.maximum.reduceat((total[last] - total[at]) / PASSAGE, bounds[full])
+        out[first + full] = np.maximum.reduceat(passage / PASSAGE, bounds[full])
     return out
 
 
@@ -201,29 +296,32 @@ def _fit_scale(values: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tup
     return float(w[0]), float(w[1])
 
 
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", most_weights: int = MOST_WEIGHTS
-) -> ToxicityModel | None:
-    """Count the words of all documents with a label and weigh them; None without toxic ones.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic") -> ToxicityModel | None:
+    """Count the words of documents with a label and weigh them; None without toxic ones.
+
+    A fifth of these documents is not counted but sets the scale of scores.
 
     Labels above 0 are toxic. Null texts, keys and labels are passed over; of several
     labels of one key the highest counts.
     """
     pass_few_rows(docs)
-    texts = saved(_labelled_texts(docs, labels, text, key, label), "labelled-texts")
+    texts = _labelled_texts(docs, labels, text, key, label)
+    counted = texts.filter("part > 0")
     counts = saved(
-        texts.filter("part > 0").select("text", "toxic").mapInArrow(_count_words, _COUNTS)
+        counted.select("text", "toxic").mapInArrow(_count_words, _COUNTS)
         .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")),
         "word-counts",
     )
     if counts.filter("toxic > 0").isEmpty():
         return None
-    model = ToxicityModel(*_weights(counts, most_weights))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    words, stems, toxic_share = _weights(counts)
+    pairs = shared_table(_support(_count_sequences(counted, 2), toxic_share))
+    triples = shared_table(_support(_count_sequences(counted, PASSAGE, pairs), toxic_share))
+    model = ToxicityModel(words, stems, pairs, triples)
 
     @F.arrow_udf("double")
     def passage(column: pa.Array) -> pa.Array:
-        return pa.array(worst_passages(column, shared.value))
+        return pa.array(worst_passages(column, model))
 
     scale = texts.filter("part = 0").groupBy(F.round(passage("text"), 1).alias("x"), (F.col("toxic") > 0).alias("y")).count().toArrow()
     if len(set(scale["y"].to_pylist())) < 2:
@@ -239,11 +337,9 @@ def toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -
     """
     if model is None:
         return F.lit(0.0)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        own = shared.value
-        return pa.array(1 / (1 + np.exp(-np.clip(own.slope * worst_passages(column, own) + own.offset, -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(model.slope * worst_passages(column, model) + model.offset, -30, 30))))
 
     return score(F.col(text))

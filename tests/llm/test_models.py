@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from adpulse.llm.html_content import main_text, train
 from adpulse.llm.language import SuffixAutomaton, name_languages, phrases
 from adpulse.llm.quality_model import learn_quality, quality, trust
-from adpulse.llm.toxicity import learn_toxicity, toxicity
+from adpulse.llm.toxicity import learn_toxicity, shared_table, toxicity
 
 
 @settings(max_examples=60, deadline=None)
@@ -65,6 +65,31 @@ def test_toxicity_of_unseen_texts(spark, documents, prose):
     assert [r[0] for r in new.limit(1).select(toxicity(new, None)).collect()] == [0.0]
 
 
+def test_toxic_expressions_of_ordinary_words(spark, documents, prose):
+    draw = random.Random(6)
+
+    def text(toxic):
+        words = prose(60).split()
+        for _ in range(2):  # made up for the test: the same words, together or apart
+            for part in ["eat my hat"] if toxic else ["eat", "my", "hat"]:
+                words.insert(draw.randrange(len(words)), part)
+        return " ".join(words)
+
+    marks = [int(i % 4 == 0) for i in range(400)]
+    model = learn_toxicity(documents([text(m) for m in marks]), spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int"))
+    new = documents([text(1) for _ in range(20)] + [text(0) for _ in range(20)])
+    scores = [r[0] for r in new.select(toxicity(new, model)).collect()]
+    assert min(scores[:20]) >= 0.7 > max(scores[20:])
+
+
+def test_tables_keep_every_row(spark):
+    rows = spark.range(-500, 500).selectExpr("id * 7919 as key", "id as figure")
+    for block_rows in (64, 400, 5000):
+        table = shared_table(rows, block_rows)
+        found, known = table.look_up(np.array([i * 7919 for i in range(-500, 501)]).view(np.uint64))
+        assert found[:, 0].tolist() == [*range(-500, 500), 0] and known.tolist() == [True] * 1000 + [False]
+
+
 def test_trust_finds_unreliable_rules():
     draw = np.random.default_rng(5)
     good = draw.random(5000) < 0.8
