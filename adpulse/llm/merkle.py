@@ -5,10 +5,10 @@ hash is left, the source's subroot; subroots are hashed in the same way to the r
 row gets its proof: for each level, the hashes left and right of its own in their run.
 Whoever holds a row, its proof and the published root can check the row alone.
 
-The tree is built by a butterfly exchange. A block of ``BLOCK`` leaves is hashed in one
-task. Then groups of 16 neighbouring blocks swap their hashes, and each block works out
-the hash above by itself; in the next round it swaps with the blocks that stand at its own
-place in the 15 neighbouring groups, and so on. After each round a block knows another
+The tree is built by a butterfly exchange. A block of 4,096 leaves is hashed in one task.
+Then groups of 16 neighbouring blocks swap their hashes, and each block works out the hash
+above by itself; in the next round it swaps with the blocks that stand at its own place in
+the 15 neighbouring groups, and so on. After each round a block knows another
 level of its proof, so nothing has to be sent back down the tree.
 """
 
@@ -24,8 +24,8 @@ from adpulse.llm.components import saved
 from adpulse.llm.ordering import numbered
 
 FANOUT = 16
-#: Leaves that one task hashes together: three full levels.
-BLOCK = FANOUT**3
+#: Levels that one task hashes by itself: 16 * 16 * 16 leaves are a block.
+BLOCK_LEVELS = 3
 
 LEVELS = "array<struct<left: string, right: string>>"
 
@@ -51,10 +51,10 @@ def _hash(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def _block_levels(leaves: list[str], leaves_in_source: int) -> tuple[list[list[str]], str]:
+def _block_levels(leaves: list[str], leaves_in_source: int, most: int) -> tuple[list[list[str]], str]:
     """The joined runs of each level within a block, and the hash that is left of the block."""
     levels, nodes, left = [], leaves, leaves_in_source
-    while left > 1 and len(levels) < 3:
+    while left > 1 and len(levels) < most:
         runs = ["".join(nodes[i : i + FANOUT]) for i in range(0, len(nodes), FANOUT)]
         levels.append(runs)
         nodes, left = [_hash(run) for run in runs], -(-left // FANOUT)
@@ -65,17 +65,17 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by("place")
 
 
-def _block_root(block: pa.Table) -> pa.Table:
+def _block_root(block: pa.Table, most: int) -> pa.Table:
     block = _in_order(block)
     size = block["n_leaves"][0].as_py()
-    node = _block_levels(block["leaf"].to_pylist(), size)[1]
-    return pa.table({"source_no": block["source_no"][:1], "block": block["block"][:1], "n_blocks": [-(-size // BLOCK)], "node": [node]})
+    node = _block_levels(block["leaf"].to_pylist(), size, most)[1]
+    return pa.table({"source_no": block["source_no"][:1], "block": block["block"][:1], "n_blocks": [-(-size // FANOUT**most)], "node": [node]})
 
 
-def _proofs(leaves: pa.Table, above: pa.Table) -> pa.Table:
+def _proofs(leaves: pa.Table, above: pa.Table, most: int) -> pa.Table:
     """Join the levels within a block to those that the block learned by swapping."""
     leaves = _in_order(leaves)
-    levels, _ = _block_levels(leaves["leaf"].to_pylist(), leaves["n_leaves"][0].as_py())
+    levels, _ = _block_levels(leaves["leaf"].to_pylist(), leaves["n_leaves"][0].as_py(), most)
     upper = above["levels"][0].as_py()
     left, right = [], []
     for i in range(len(leaves)):
@@ -139,7 +139,7 @@ def _source_numbers(leaves: DataFrame) -> DataFrame:
     return numbered(counted.withColumn("_all", F.lit(0)), "_all", ["_source"]).select("_source", "n_leaves", F.col("place").alias("source_no"))
 
 
-def merkle_manifest(rows: DataFrame, key: str, source: str, leaf: Column, **carried: Column) -> DataFrame:
+def merkle_manifest(rows: DataFrame, key: str, source: str, leaf: Column, block_levels: int = BLOCK_LEVELS, **carried: Column) -> DataFrame:
     """Key, leaf, subroot, root and proof of each row, and what is ``carried`` along.
 
     ``leaf`` is the row's hash (see ``row_hash``). Rows stand in the order of ``key`` within
@@ -154,10 +154,10 @@ def merkle_manifest(rows: DataFrame, key: str, source: str, leaf: Column, **carr
     n_sources = sources.count()
     leaves = (
         numbered(leaves, "_source", ["key", "leaf"]).join(sources, "_source").drop("_source")
-        .withColumn("block", F.floor(F.col("place") / BLOCK))
+        .withColumn("block", F.floor(F.col("place") / FANOUT**block_levels))
     )
     blocks = leaves.select("source_no", "block", "place", "n_leaves", "leaf").groupBy("source_no", "block").applyInArrow(
-        _block_root, "source_no long, block long, n_blocks long, node string"
+        lambda block: _block_root(block, block_levels), "source_no long, block long, n_blocks long, node string"
     )
     blocks = saved(blocks.withColumn("levels", F.array().cast(LEVELS)), "blocks")
     most, span = blocks.agg(F.max("n_blocks")).first()[0] or 0, 1
@@ -173,6 +173,6 @@ def merkle_manifest(rows: DataFrame, key: str, source: str, leaf: Column, **carr
     by_block = ["source_no", "block"]
     return (
         leaves.groupBy(*by_block).cogroup(blocks.select(*by_block, "subroot", "node", "levels").groupBy(*by_block))
-        .applyInArrow(_proofs, ", ".join([*kept, "subroot string", "root string", f"proof {LEVELS}"]))
+        .applyInArrow(lambda own, above: _proofs(own, above, block_levels), ", ".join([*kept, "subroot string", "root string", f"proof {LEVELS}"]))
         .withColumnRenamed("key", key)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.contamination import contaminated, find_items, n_hit
 from adpulse.llm.html_content import extract_main_text
+from adpulse.llm.katz import score_texts
 from adpulse.llm.language import name_languages
 from adpulse.llm.line_quality import clean_lines
 from adpulse.llm.near_duplicates import similar_components
@@ -88,3 +89,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = docs.select("doc_id", quality(docs, learn_quality(docs)).alias("score"))
     return scored.withColumn("kept", F.col("score") >= GOOD_FROM)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, under a model of six sevenths of all documents."""
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~apart)
+    return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
