@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from adpulse.llm.components import pass_few_rows, saved
 from adpulse.llm.words import SPACED, mix, word_blocks
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 #: Bytes of text for each range of words or pairs.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 12 << 20
 COMMON = 4096
 #: Counts up to this one are discounted.
 RARE = 5
@@ -105,15 +105,34 @@ class Words(NamedTuple):
 
 
 def _cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Binary cells that hold the values between each two bounds."""
-    values = np.ascontiguousarray(values)
-    offsets = (np.asarray(bounds) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+    """Binary cells that hold the values between each two bounds.
+
+    A cell has the lowest bytes of all its values first, then the next ones: most numbers are
+    small, and runs of zeros take no room once compressed.
+    """
+    bounds = np.asarray(bounds, np.int64)
+    size, lengths = values.itemsize, np.diff(bounds)
+    at = np.arange(len(values)) + np.repeat((size - 1) * bounds[:-1], lengths)
+    step = np.repeat(lengths, lengths)
+    single, out = np.ascontiguousarray(values).view(np.uint8).reshape(-1, size), np.empty(len(values) * size, np.uint8)
+    for k in range(size):
+        out[at] = single[:, k]
+        at += step
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer((bounds * size).astype(np.int32)), pa.py_buffer(out)])
+
+
+def _cell(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values.reshape(-1)).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _open(cell: bytes | None, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(cell or b"", np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
 
 
 def _values(cells: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The values of all cells, and the bounds of each cell in them."""
-    parts = [np.frombuffer(x.as_py() or b"", kind) for x in cells]
+    parts = [_open(x.as_py(), kind) for x in cells]
     return np.concatenate([np.zeros(0, kind), *parts]), np.cumsum([0, *map(len, parts)])
 
 
@@ -211,7 +230,7 @@ def _pairs(texts: pa.Table, numbers: pa.Table, words: Words, ranges: int) -> Pai
     most = int(tokens.max()) + 1
     number = np.full(most + 1, words.size + 1, np.int64)  # the last one stands for the start
     for at, cell in zip(numbers["range"].to_pylist(), numbers["a"], strict=True):
-        own = np.frombuffer(cell.as_py(), np.int64)
+        own = _open(cell.as_py(), np.int64)
         number[at : at + len(own) * ranges : ranges][: len(own)] = own
     before = np.r_[most, tokens[:-1]].astype(np.int64)
     before[bounds[:-1]] = most
@@ -271,15 +290,15 @@ def _count_pairs(cells: pa.Table, words: Words) -> pa.Table:
     answers, extra = [], []
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
         mine = count_of[start:end]
-        answers.append(mine.astype(np.int32 if not len(mine) or np.abs(mine).max() < 2**31 else np.int64).tobytes())
+        answers.append(_cell(mine))
         missing = np.unique(of[start:end][mine == 0])
-        extra.append(figures[missing[~common[missing]]].tobytes())
+        extra.append(_cell(figures[missing[~common[missing]]]))
     shared = pa.array([np.c_[first[common], figures[common]].tolist(), *[None] * len(answers)], pa.list_(pa.list_(pa.float64())))
     kinds = np.bincount(np.minimum(count[seen], RARE + 2), minlength=RARE + 3)[1 : RARE + 2]
     return pa.table({
         "chunk": pa.array([None, *cells["chunk"].to_pylist()], pa.int64()), "range": pa.array([cells["range"][0].as_py()] * (len(answers) + 1), pa.int32()),
-        "a": pa.array([first[before[seen]].tobytes(), *answers], pa.binary()), "b": pa.array([word[seen].astype(kind).tobytes(), *extra], pa.binary()),
-        "n": pa.array([count[seen].tobytes(), *[None] * len(answers)], pa.binary()), "common": shared,
+        "a": pa.array([_cell(first[before[seen]]), *answers], pa.binary()), "b": pa.array([_cell(word[seen].astype(kind)), *extra], pa.binary()),
+        "n": pa.array([_cell(count[seen]), *[None] * len(answers)], pa.binary()), "common": shared,
         "kinds": pa.array([kinds.tolist(), *[None] * len(answers)], pa.list_(pa.int64())),
     })
 
@@ -301,10 +320,10 @@ def _score(texts: pa.Table, answers: pa.Table, model: Model) -> pa.Table:
     for at, own, extra in zip(counted["range"].to_pylist(), counted["a"].to_pylist(), counted["b"].to_pylist(), strict=True):
         start, end = pairs.bounds[at : at + 2]
         if end > start:
-            count[start:end] = np.frombuffer(own, np.int32 if len(own) == 4 * (end - start) else np.int64)
+            count[start:end] = _open(own, np.int64)
             missing = start + np.flatnonzero((count[start:end] == 0) & ~_common(pairs.before[start:end], words))
             if len(missing):
-                figures[missing] = np.frombuffer(extra).reshape(-1, RARE + 2)[np.unique(pairs.before[missing], return_inverse=True)[1]]
+                figures[missing] = _open(extra, np.float64).reshape(-1, RARE + 2)[np.unique(pairs.before[missing], return_inverse=True)[1]]
     common = _common(pairs.before, words)
     figures[common] = model.common[np.minimum(pairs.before[common], len(model.common) - 1)]
     left = model.discount.left(figures)
