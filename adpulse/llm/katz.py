@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.components import pass_few_rows, saved
 from adpulse.llm.words import SPACED, mix, word_blocks
 
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 500_000
 #: Bytes of text for each range of words or pairs.
 RANGE_BYTES = 12 << 20
 COMMON = 4096
