@@ -13,6 +13,7 @@ passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -101,38 +102,45 @@ class ToxicityModel(NamedTuple):
     offset: float = 0.0
 
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame, text: str, key: str, label: str) -> DataFrame:
-    """(text, toxic, part) of the documents with a label, which are found without a shuffle of texts."""
+class Labelled(NamedTuple):
+    """Documents (key, text, part) and the labels of some of them, which tasks look up.
 
-    def hashed() -> Column:
-        return F.xxhash64(F.col(key).cast("string"))
+    A task that goes through the texts also picks those with a label, so texts are handed to
+    Python once and need no shuffle.
+    """
 
-    known = shared_table(
-        labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(hashed().alias("key")).agg(F.max((F.col(label) > 0).cast("int")).alias("toxic"))
-    )
+    texts: DataFrame
+    labels: Table
+
+    @classmethod
+    def find(cls, docs: DataFrame, labels: DataFrame, text: str, key: str, label: str) -> Labelled:
+        hashed = F.xxhash64(F.col(key).cast("string"))
+        known = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(hashed.alias("key"))
+        texts = docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull()).select(hashed.alias("key"), F.col(text).alias("text"))
+        return cls(
+            texts.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(SCALE_PART))),
+            shared_table(known.agg(F.max((F.col(label) > 0).cast("int")).alias("toxic"))),
+        )
 
-    @F.arrow_udf("int")
-    def label_of(keys: pa.Array) -> pa.Array:
-        toxic, found = known.look_up(keys.to_numpy(zero_copy_only=False).view(np.uint64))
-        return pa.array(toxic[:, 0].astype(np.int32), mask=~found)
+    def counted(self) -> DataFrame:
+        return self.texts.filter("part > 0").select("key", "text")
 
-    return (
-        docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull())
-        .select(F.col(text).alias("text"), label_of(hashed()).alias("toxic"))
-        .filter("toxic is not null")
-        .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(SCALE_PART)))
-    )
+
+def _with_labels(batches: Iterator[pa.RecordBatch], labels: Table) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts of each batch that have a label, and whether they are toxic."""
+    for batch in batches:
+        toxic, found = labels.look_up(batch["key"].to_numpy().view(np.uint64))
+        yield batch["text"].filter(pa.array(found)), toxic[found, 0] > 0
 
 
 _COUNTS = "word long, stem long, toxic long, other long"
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], labels: Table) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other texts of a batch each word stands."""
-    for batch in batches:
-        toxic = batch["toxic"].to_numpy() > 0
-        words = word_blocks(batch["text"], ALPHANUMERIC)
-        stems = word_blocks(batch["text"], ALPHANUMERIC, STEM)
+    for texts, toxic in _with_labels(batches, labels):
+        words = word_blocks(texts, ALPHANUMERIC)
+        stems = word_blocks(texts, ALPHANUMERIC, STEM)
         found = []
         for (first, end, (hashes, bounds)), (_, _, (stem, _)) in zip(words, stems, strict=True):
             row = np.repeat(np.arange(first, end), np.diff(bounds))
@@ -161,16 +169,17 @@ def sequences(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.nda
     return mix(out), np.arange(len(hashes)) + size <= np.repeat(bounds[1:], np.diff(bounds))
 
 
-def _count_sequences(texts: DataFrame, size: int, parts: Table | None = None) -> DataFrame:
+def _count_sequences(labelled: Labelled, size: int, parts: Table | None = None) -> DataFrame:
     """In how many toxic and other texts each sequence stands, if in two of a kind.
 
     A sequence is in no more texts than its ``parts``, the known ones that are a word shorter.
     """
 
+    labels = labelled.labels
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            toxic = batch["toxic"].to_numpy() > 0
-            for first, hashes, bounds, _ in _chunks(batch["text"], *([parts] if parts else [])):
+        for texts, toxic in _with_labels(batches, labels):
+            for first, hashes, bounds, _ in _chunks(texts, *([parts] if parts else [])):
                 found, whole = sequences(hashes, bounds, size)
                 if parts is not None:
                     known = parts.look_up(sequences(hashes, bounds, size - 1)[0])[1]
@@ -187,7 +196,7 @@ def _count_sequences(texts: DataFrame, size: int, parts: Table | None = None) ->
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(bad), pa.array(every - bad)], ["key", "toxic", "other"])
 
     return (
-        texts.select("text", "toxic").mapInArrow(count, "key long, toxic long, other long")
+        labelled.counted().mapInArrow(count, "key long, toxic long, other long")
         .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).filter("toxic > 1 or other > 1")
     )
 
@@ -305,25 +314,27 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     labels of one key the highest counts.
     """
     pass_few_rows(docs)
-    texts = _labelled_texts(docs, labels, text, key, label)
-    counted = texts.filter("part > 0")
+    labelled = Labelled.find(docs, labels, text, key, label)
     counts = saved(
-        counted.select("text", "toxic").mapInArrow(_count_words, _COUNTS)
+        labelled.counted().mapInArrow(partial(_count_words, labels=labelled.labels), _COUNTS)
         .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")),
         "word-counts",
     )
     if counts.filter("toxic > 0").isEmpty():
         return None
     words, stems, toxic_share = _weights(counts)
-    pairs = shared_table(_support(_count_sequences(counted, 2), toxic_share))
-    triples = shared_table(_support(_count_sequences(counted, PASSAGE, pairs), toxic_share))
+    pairs = shared_table(_support(_count_sequences(labelled, 2), toxic_share))
+    triples = shared_table(_support(_count_sequences(labelled, PASSAGE, pairs), toxic_share))
     model = ToxicityModel(words, stems, pairs, triples)
 
-    @F.arrow_udf("double")
-    def passage(column: pa.Array) -> pa.Array:
-        return pa.array(worst_passages(column, model))
+    known = labelled.labels
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, toxic in _with_labels(batches, known):
+            yield pa.RecordBatch.from_arrays([pa.array(worst_passages(found, model)), pa.array(toxic)], ["x", "y"])
 
-    scale = texts.filter("part = 0").groupBy(F.round(passage("text"), 1).alias("x"), (F.col("toxic") > 0).alias("y")).count().toArrow()
+    scored = labelled.texts.filter("part = 0").select("key", "text").mapInArrow(passages, "x double, y boolean")
+    scale = scored.groupBy(F.round("x", 1).alias("x"), "y").count().toArrow()
     if len(set(scale["y"].to_pylist())) < 2:
         return model
     x, y, n = (scale[c].to_numpy().astype(float) for c in ("x", "y", "count"))
