@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.device import device_class as classify_device
 from adpulse.functions.url import with_url_parts
 from adpulse.jobs import inputs
-from adpulse.operators import approx, behaviour, bots, location, metrics, quality, sendlog, traffic
+from adpulse.operators import approx, audience, behaviour, bots, location, metrics, quality, sendlog, traffic
 from adpulse.operators.dedup import dedup_events as drop_repeats
 from adpulse.plans.layers import gold_build as build_gold
 
@@ -161,6 +161,11 @@ def heavy_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_users_approx(inputs.silver_no_url(spark, data_dir))
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each first day who come back on later days."""
+    return audience.user_retention(inputs.silver_no_url(spark, data_dir))
+
+
 def event_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable one-percent sample of silver events."""
     return approx.event_sample(inputs.silver(spark, data_dir))

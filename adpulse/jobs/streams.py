@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.jobs import inputs
-from adpulse.plans.layers import shape_silver
+from adpulse.operators import traffic
+from adpulse.plans.layers import shape_silver, silver_core
 from adpulse.schema import EVENT_FIELDS, EVENT_SCHEMA, SILVER_COLUMNS
 from adpulse.session import new_run_dir, use_utc
 from adpulse.sources.tables import read_layer
-from adpulse.sources.topic import deal_topic, read_topic_files
+from adpulse.sources.topic import MAX_PER_TRIGGER, deal_topic, read_topic_files, read_whole_topic
 from adpulse.streaming import events as ev
 from adpulse.streaming import ingest, upkeep
-from adpulse.plans.merge import read_gold
+from adpulse.streaming.alarm import JUDGED_HOURS, LOOKBACK, judge_live_hours
+from adpulse.plans.versions import read_version
 
 TOPIC_TABLE = "ad_messages.parquet"
 
@@ -36,11 +38,14 @@ KEPT_SCHEMA = T.StructType(
 )
 
 
-def topic_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The stored topic as a stream in arrival order, with capped micro-batches."""
+def topic_stream(spark: SparkSession, data_dir: str, folder: str | None = None, most: int = MAX_PER_TRIGGER) -> DataFrame:
+    """The stored topic as a stream in arrival order, with at most ``most`` messages in a micro-batch."""
     use_utc(spark)
+    stored = f"{data_dir.rstrip('/')}/{TOPIC_TABLE}"
+    if folder is None and inputs.messages(spark, data_dir).count() <= most:
+        return read_whole_topic(spark, stored)
     folder = folder or new_run_dir(spark, "topic")
-    deal_topic(spark, f"{data_dir.rstrip('/')}/{TOPIC_TABLE}", folder)
+    deal_topic(spark, stored, folder, most)
     return read_topic_files(spark, folder)
 
 
@@ -68,6 +73,14 @@ def bronze_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def capped_ingest(spark: SparkSession, data_dir: str, max_messages: int = MAX_PER_TRIGGER) -> DataFrame:
+    """Work off the topic in micro-batches of at most ``max_messages``; returns the bronze table."""
+    run = new_run_dir(spark, "capped")
+    messages = topic_stream(spark, data_dir, most=max_messages)
+    _run(ingest.ingest_batches(messages, f"{run}/table", f"{run}/checkpoint", available_now=True))
+    return ingest.read_batches(spark, f"{run}/table").drop("batch_start")
+
+
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events and quarantined rejects of the stream, as one frame."""
     run = new_run_dir(spark, "validate")
@@ -89,9 +102,9 @@ def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(b, *r) for b, r in shown], schema)
 
 
-def _kept_events(spark: SparkSession, data_dir: str, run: str) -> str:
+def _kept_events(spark: SparkSession, data_dir: str, run: str, most: int = MAX_PER_TRIGGER) -> str:
     """Run the dedup stream into ``run``/kept; returns that path."""
-    counted = ev.counted_events(topic_stream(spark, data_dir))
+    counted = ev.counted_events(topic_stream(spark, data_dir, most=most))
     _run(ev.start_first_arrival_dedup(counted, f"{run}/kept", f"{run}/kept-checkpoint", available_now=True))
     return f"{run}/kept"
 
@@ -168,6 +181,27 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.read_windows(spark, f"{run}/sink", f"{run}/closed")
 
 
+def stream_anomaly_alerts(spark: SparkSession, data_dir: str, most: int = MAX_PER_TRIGGER) -> DataFrame:
+    """Hours with an alarm, raised on the live stream or by the batch rule over the same messages.
+
+    Hours that are still open when the stored topic ends are judged from the kept events.
+    """
+    run = new_run_dir(spark, "alerts")
+    kept_path = _kept_events(spark, data_dir, run, most)
+    stream = ev.with_event_watermark(read_layer(spark, kept_path, streaming=True, schema=KEPT_SCHEMA))
+    _run(ev.start_append(judge_live_hours(stream), f"{run}/live", f"{run}/checkpoint", available_now=True))
+    judged = spark.read.schema(JUDGED_HOURS).parquet(f"{run}/live")
+    last = judged.agg(F.max("hour_start")).first()[0]
+    events = spark.read.schema(KEPT_SCHEMA).parquet(kept_path)
+    if last is not None:
+        events = events.filter(F.date_trunc("hour", "timestamp") > F.lit(last))
+    counts = judged.select("hour_start", "events").unionByName(traffic.hourly_counts(events))
+    closed = traffic.judged_hours(traffic.with_quiet_hours(counts, LOOKBACK)).select(*judged.columns)
+    live = closed if last is None else judged.unionByName(closed.filter(F.col("hour_start") > F.lit(last)))
+    silver = silver_core(ingest.bronze_rows(inputs.messages(spark, data_dir)))
+    return traffic.compare_alarms(live, traffic.judged_hours(traffic.hourly_series(silver, LOOKBACK)))
+
+
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows built continuously from the kept events of the stream."""
     run = new_run_dir(spark, "stream-silver")
@@ -198,9 +232,8 @@ def stream_gold_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold kept current by merging each micro-batch into silver and gold."""
     run = new_run_dir(spark, "gold-merge")
     _run(upkeep.gold_merge_stream(topic_stream(spark, data_dir), inputs.suffixes(spark, data_dir),
-                                  f"{run}/silver", f"{run}/gold", f"{run}/checkpoint",
-                                  available_now=True))
-    return read_gold(spark, f"{run}/gold")
+                                  f"{run}/layers", f"{run}/checkpoint", available_now=True))
+    return read_version(spark, f"{run}/layers", "gold")
 
 
 def layers_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -216,6 +249,6 @@ def layers_refresh(spark: SparkSession, data_dir: str, root: str | None = None)
                               keep_raw=True, available_now=True))
     raw_schema = spark.read.parquet(f"{root}/bronze").schema
     raw = spark.readStream.schema(raw_schema).parquet(f"{root}/bronze")
-    _run(upkeep.refresh_stream(raw, inputs.suffixes(spark, data_dir), f"{root}/silver", f"{root}/gold",
-                               f"{root}/quarantine", f"{root}/refresh-checkpoint", available_now=True))
-    return read_gold(spark, f"{root}/gold")
+    _run(upkeep.refresh_stream(raw, inputs.suffixes(spark, data_dir), f"{root}/layers", f"{root}/quarantine",
+                               f"{root}/refresh-checkpoint", available_now=True))
+    return read_version(spark, f"{root}/layers", "gold")

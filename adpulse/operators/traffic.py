@@ -42,9 +42,15 @@ def hourly_series(events: DataFrame, ahead: int, ts_col: str = "timestamp") -> D
     Hours further from any event are left out: they are all 0, and so are the
     hours before them, so a single wrong clock does not fill centuries.
     """
-    counts = events.groupBy(F.date_trunc("hour", ts_col).alias("hour_start")).agg(
-        F.count("*").alias("events")
-    )
+    return with_quiet_hours(hourly_counts(events, ts_col), ahead)
+
+
+def hourly_counts(events: DataFrame, ts_col: str = "timestamp") -> DataFrame:
+    return events.groupBy(F.date_trunc("hour", ts_col).alias("hour_start")).agg(F.count("*").alias("events"))
+
+
+def with_quiet_hours(counts: DataFrame, ahead: int) -> DataFrame:
+    """Add hours without events, as ``hourly_series`` says."""
     last = counts.agg(F.max("hour_start").alias("last"))
     after = F.explode(F.sequence(F.lit(0), F.lit(ahead))).alias("after")
     near = counts.select("hour_start", after).select(
@@ -56,14 +62,39 @@ def hourly_series(events: DataFrame, ahead: int, ts_col: str = "timestamp") -> D
     )
 
 
-def anomaly_alerts(events: DataFrame, lookback: int = 24, sigmas: int = 3) -> DataFrame:
-    """Hours more than ``sigmas`` population deviations from the previous ``lookback`` hours.
+def compare_alarms(live: DataFrame, batch: DataFrame, lookback: int = 24) -> DataFrame:
+    """Hours that alert in either of two judged series, with what each has for that hour.
 
-    The test (m*x - s1)^2 > sigmas^2 * (m*s2 - s1^2) runs in decimal(38,0),
-    so it is exact; a flat history alerts on any change. An hour is judged once
-    ``lookback`` hours have passed since the first event.
+    Outside a series its count is 0 and its mean null.
+    """
+    sides = []
+    for name, hours in (("live", live), ("batch", batch)):
+        span = hours.agg(F.min("hour_start").alias(f"{name}_first"), F.max("hour_start").alias(f"{name}_last"))
+        sides.append((name, span, hours.select(
+            "hour_start", F.col("events").alias(f"{name}_events"), F.col("baseline_mean").alias(f"{name}_mean"), F.col("direction").alias(f"{name}_direction")
+        )))
+    (_, live_span, live), (_, batch_span, batch) = sides
+    both = live.join(batch, "hour_start", "full").filter("live_direction is not null or batch_direction is not null")
+    both = both.join(live_span).join(batch_span)
+    columns = ["hour_start"]
+    for name in ("live", "batch"):
+        judged = (F.unix_seconds("hour_start") >= F.unix_seconds(f"{name}_first") + 3600 * lookback) & (F.col("hour_start") <= F.col(f"{name}_last"))
+        columns += [
+            F.coalesce(f"{name}_events", F.lit(0)).cast("long").alias(f"{name}_events"),
+            # Hours far from any event are not listed; their mean is 0.
+            F.when(judged, F.coalesce(f"{name}_mean", F.lit(0.0))).alias(f"{name}_mean"), f"{name}_direction",
+        ]
+    return both.select(*columns)
+
+
+def judged_hours(series: DataFrame, lookback: int = 24, sigmas: int = 3) -> DataFrame:
+    """Each hour of a series with the mean and deviation of the ``lookback`` hours before it.
+
+    ``direction`` is ``high`` or ``low`` for an hour more than ``sigmas`` population deviations
+    from that mean, else null. The test (m*x - s1)^2 > sigmas^2 * (m*s2 - s1^2) runs in
+    decimal(38,0), so it is exact; a flat history alerts on any change. An hour is judged once
+    ``lookback`` hours have passed since the first one; before that, its figures are null.
     """
-    series = hourly_series(events, lookback)
     first = series.agg(F.min("hour_start").alias("first"))
     hour = F.unix_seconds("hour_start") / 3600
     # Hours left out of the series count 0, so sums over a range of hours stay exact.
@@ -75,22 +106,27 @@ def anomaly_alerts(events: DataFrame, lookback: int = 24, sigmas: int = 3) -> Da
         "events",
         F.coalesce(F.sum(x).over(w), F.lit(0)).cast(dec).alias("s1"),
         F.coalesce(F.sum(x * x).over(w), F.lit(0)).cast(dec).alias("s2"),
-    )
-    s = s.join(first, F.unix_seconds("hour_start") >= F.unix_seconds("first") + 3600 * lookback)
+    ).join(first)
+    known = F.unix_seconds("hour_start") >= F.unix_seconds("first") + 3600 * lookback
     m = F.lit(lookback).cast(dec)
     lhs = (m * x - F.col("s1")) * (m * x - F.col("s1"))
     spread = m * F.col("s2") - F.col("s1") * F.col("s1")
     rhs = F.lit(sigmas * sigmas).cast(dec) * spread
     mean = F.col("s1").cast("double") / lookback
-    return s.filter(lhs > rhs).select(
+    return s.select(
         "hour_start",
         "events",
-        mean.alias("baseline_mean"),
-        (F.sqrt(spread.cast("double")) / lookback).alias("baseline_std"),
-        F.when(F.col("events") > mean, "high").otherwise("low").alias("direction"),
+        F.when(known, mean).alias("baseline_mean"),
+        F.when(known, F.sqrt(spread.cast("double")) / lookback).alias("baseline_std"),
+        F.when(known & (lhs > rhs), F.when(F.col("events") > mean, "high").otherwise("low")).alias("direction"),
     )
 
 
+def anomaly_alerts(events: DataFrame, lookback: int = 24, sigmas: int = 3) -> DataFrame:
+    """Hours whose number of events departs from the hours before: see ``judged_hours``."""
+    return judged_hours(hourly_series(events, lookback), lookback, sigmas).filter("direction is not null")
+
+
 def traffic_forecast(events: DataFrame, days: int = 7, sigmas: float = 3.0) -> DataFrame:
     """Expected events of each hour from the same hour of day on earlier days.
 

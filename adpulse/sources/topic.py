@@ -88,6 +88,20 @@ def read_topic_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.parquet(folder).select(*ENVELOPE_SCHEMA.names)
 
 
+def read_whole_topic(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a stored topic (a file or a folder) as it is, all of it in one micro-batch.
+
+    For topics with no more messages than a micro-batch may have: nothing needs to be dealt out.
+    """
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
+        # A file source reads folders only.
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder).select(*ENVELOPE_SCHEMA.names)
+    return reader.parquet(path).select(*ENVELOPE_SCHEMA.names)
+
+
 def key_partition(key_col: str = "key", partitions: int = TOPIC_PARTITIONS):
     """Partition of a message by its key: equal keys always share a partition.
 

@@ -7,16 +7,28 @@ output comes from the file sink's commit log plus the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.decode import decode_messages
 from adpulse.operators.validate import with_status
-from adpulse.schema import EVENT_FIELDS
+from adpulse.schema import EVENT_FIELDS, EVENT_SCHEMA
 from adpulse.sources.tables import TRIGGER_INTERVAL, append_table, query_id, write_messages_once
 
 PREVIEW_ROWS = 20
+BATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        *EVENT_SCHEMA.fields,
+        T.StructField("batch_start", T.TimestampType()),
+        T.StructField("batch_id", T.StringType()),
+    ]
+)
 
 
 def bronze_rows(messages: DataFrame) -> DataFrame:
@@ -54,6 +66,49 @@ def ingest_bronze(
     return append_table(rows, path, checkpoint, fmt=fmt, trigger=trigger, available_now=available_now)
 
 
+def ingest_batches(
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    trigger: str = TRIGGER_INTERVAL,
+) -> StreamingQuery:
+    """Append decoded messages to a bronze table that tells which micro-batch took them and when.
+
+    Each micro-batch is stored in a folder of its own. If a stop falls between storing it and
+    recording that, the restarted stream takes the same messages again and replaces the folder.
+    """
+    rows = decode_messages(messages, keep=["partition", "offset"]).withColumn("batch_start", F.current_timestamp())
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_messages_once(batch, path, query_id(batch), batch_id)
+
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The table of ``ingest_batches``, with ``batch_id`` counting a stream's micro-batches from 0."""
+    stored = spark.read.schema(BATCH_SCHEMA).parquet(path)
+    number = F.substring_index("batch_id", "-", -1).cast("long")
+    return stored.select("partition", "offset", number.alias("batch_id"), "batch_start", *EVENT_FIELDS)
+
+
+def run_until(query: StreamingQuery, told_to_stop: Callable[[], bool], poll_seconds: float = 1.0) -> None:
+    """Let a stream run until it is told to stop, and stop it between two micro-batches.
+
+    An error of the stream is raised. Nothing is lost if the process is killed instead: the
+    checkpoint knows where to go on.
+    """
+    while not told_to_stop():
+        if query.awaitTermination(poll_seconds):
+            return
+    while query.isActive and query.status["isTriggerActive"]:
+        query.awaitTermination(0.1)
+    query.stop()
+
+
 def validate_stream(
     messages: DataFrame,
     valid_path: str,

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from adpulse.jobs import batch, layers, streams
-from adpulse.operators import behaviour_sql, location_sql, quality_sql, traffic_sql
+from adpulse.operators import audience_sql, behaviour_sql, location_sql, quality_sql, traffic_sql
 from adpulse.operators import metrics_sql as sql
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -52,6 +52,9 @@ CASES = {
     "traffic_profile": (batch.traffic_profile, traffic_sql.TRAFFIC_PROFILE_SQL, ["ad_messages"]),
     "anomaly_alerts": (batch.anomaly_alerts, traffic_sql.ANOMALY_ALERTS_SQL, ["ad_log"]),
     "stream_traffic": (streams.stream_traffic, traffic_sql.STREAM_TRAFFIC_SQL, ["ad_messages"]),
+    "audience_overlap": (layers.audience_overlap, audience_sql.AUDIENCE_OVERLAP_SQL, ["ad_log", "domain_suffixes"]),
+    "user_retention": (batch.user_retention, audience_sql.USER_RETENTION_SQL, ["ad_log"]),
+    "user_erasure": (layers.user_erasure, audience_sql.USER_ERASURE_SQL, ["ad_log", "domain_suffixes"]),
     "gold_sql": (layers.gold_sql, sql.GOLD_SQL_SQL, ["ad_log", "domain_suffixes"]),
 }
 
