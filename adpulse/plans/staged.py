@@ -88,9 +88,10 @@ def change_tables(
         if afterwards:
             last = tables[-1]
             afterwards(spark.read.schema(T.StructType([last.schema[last.by]])).parquet(f"{stage}/{last.name}/touched"))
+        # Marked first: replacing again from an emptied stage would lose rows. The next change overwrites what is left.
+        write_text(spark, f"{stage}/marks/done-{marks('done'):08}", "")
         for table in tables:
             spark.createDataFrame([], table.schema).write.mode("overwrite").parquet(f"{stage}/{table.name}/rows")
-        write_text(spark, f"{stage}/marks/done-{marks('done'):08}", "")
 
     if marks("ready") > marks("done"):
         complete()

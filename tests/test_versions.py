@@ -87,7 +87,7 @@ def test_long_runs_keep_no_replaced_dates(spark, suffixes):
     for n in range(6):
         received += _bronze_rows(20 + n, 60)
         own.append(versions.refresh_version(spark, root, str(n), spark.createDataFrame(received[-60:], EVENT_SCHEMA), suffixes))
-        own = versions.drop_replaced(spark, root, own)
+        own = versions.drop_replaced(spark, root, own, 0)
     assert [v.name for v in versions.versions(spark, root)] == ["4", "5"]
     assert read(spark, root) == expected(spark, suffixes, received)
     assert read(spark, root, own[0]) == expected(spark, suffixes, received[:-60])
@@ -109,7 +109,7 @@ def test_gold_versions_follow_the_days_of_arrival(spark, data_root):
     for day in (days[0], days[len(days) // 2], days[-1]):
         bronze = layers.decode_messages(received.filter(F.to_date("timestamp") <= F.lit(day)))
         gold = gold_build(silver_build(bronze, inputs.suffixes(spark, odd))).groupBy("event_date").agg(F.sum("impressions"), F.sum("clicks"))
-        assert [r[1:] for r in got if r[0] == day] == sorted(map(tuple, gold.collect()))
+        assert [r[1:] for r in got if r[0] == day] == sorted(map(tuple, gold.collect()), key=repr)
     assert {r[0] for r in got} == set(days)
     assert rows(layers.gold_versions(spark, odd, root), ["as_of", "event_date", "impressions", "clicks"]) == got
 
