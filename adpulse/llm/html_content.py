@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.labelled_pages import PAGES
 
-#: Comments, markup declarations, raw elements and tags; attribute values may hold ">".
+#: A tag ends at the first ">" outside a quoted value; only a "=" begins one.
+_INSIDE = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+"
+#: Comments, markup declarations, elements that show no text of their own, and tags.
 #: A drawing may end within its own tag; HTML's other elements can't.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
-    r"|<(script|style|noscript|template|svg|iframe|object|canvas|textarea|select|title)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_INSIDE}(?<=/)>"
+    r"|<(script|style|noscript|template|svg|iframe|object|canvas|textarea|select|title|annotation|annotation-xml)(?=[\s/>])"
+    rf"{_INSIDE}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)({_INSIDE})(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -36,7 +38,7 @@ _INLINE = frozenset(
 #: Elements of formulas: their text belongs to the element around the formula.
 _MATH = frozenset(
     "math maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup "
-    "mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split()
+    "mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements that end when one of the second kind begins inside them.
 _ENDED_BY = {
@@ -56,12 +58,15 @@ _CLOSED = frozenset(["ul", "ol", "dl", "table", "body", "html", "article", "sect
 class Page:
     """A page's elements in order, each with its parent, and its pieces of text."""
 
-    __slots__ = ("tags", "names", "parents", "pieces", "text", "linked")
+    __slots__ = ("tags", "names", "parents", "pieces", "text", "linked", "open", "blocks", "closed")
 
     def __init__(self, source: str):
         self.tags, self.names, self.parents = ["html"], [""], [-1]
         self.pieces: list[tuple[int, str | None]] = []  # (element, text); None ends a block
         self.text, self.linked = [0], [0]
+        #: Depths of open elements: by tag, those that end a line, and those that implied ends stop at.
+        self.open: dict[str, list[int]] = {}
+        self.blocks, self.closed = [0], [0]
         stack = [0]
         links = 0
         at = 0
@@ -95,6 +100,11 @@ class Page:
             self.parents.append(stack[-1])
             self.text.append(0)
             self.linked.append(0)
+            self.open.setdefault(tag, []).append(len(stack))
+            if tag not in _INLINE:
+                self.blocks.append(len(stack))
+            if tag in _CLOSED:
+                self.closed.append(len(stack))
             stack.append(len(self.tags) - 1)
             links += tag == "a"
         self._add(stack[-1], source[at:], links)
@@ -105,30 +115,30 @@ class Page:
         self.text[element] += size
         self.linked[element] += size if links else 0
 
-    def _pop(self, stack: list[int]) -> int:
-        tag = self.tags[stack.pop()]
-        if tag not in _INLINE:
-            self.pieces.append((stack[-1], None))
-        return tag == "a"
+    def _end(self, stack: list[int], depth: int) -> int:
+        """End all open elements from a depth on; returns how many of them are links."""
+        links = 0
+        while len(stack) > depth:
+            tag = self.tags[stack.pop()]
+            self.open[tag].pop()
+            for depths in (self.blocks, self.closed):
+                if depths[-1] == len(stack):
+                    depths.pop()
+            if tag not in _INLINE:
+                self.pieces.append((stack[-1], None))
+            links += tag == "a"
+        return links
 
     def _close(self, stack: list[int], tag: str) -> int:
         """End the innermost open element of this tag; a stray end tag does nothing."""
-        for depth in range(len(stack) - 1, 0, -1):
-            open_tag = self.tags[stack[depth]]
-            if open_tag == tag:
-                return sum(self._pop(stack) for _ in range(len(stack) - depth))
-            if tag in _INLINE and open_tag not in _INLINE:
-                break
-        return 0
+        depths = self.open.get(tag)
+        if not depths or (tag in _INLINE and self.blocks[-1] > depths[-1]):
+            return 0
+        return self._end(stack, depths[-1])
 
     def _imply_ends(self, stack: list[int], tag: str) -> int:
-        for depth in range(len(stack) - 1, 0, -1):
-            open_tag = self.tags[stack[depth]]
-            if tag in _ENDED_BY.get(open_tag, ()):
-                return sum(self._pop(stack) for _ in range(len(stack) - depth))
-            if open_tag in _CLOSED:
-                break
-        return 0
+        depth = max((self.open[t][-1] for t, ends in _ENDED_BY.items() if tag in ends and self.open.get(t)), default=0)
+        return self._end(stack, depth) if depth and depth >= self.closed[-1] else 0
 
 
 def _parts(names: str) -> set[str]:
@@ -148,6 +158,8 @@ def features(page: Page) -> list[list[str]]:
         if page.names[i]:
             own += [f"name {w}" for w in _parts(page.names[i])]
         out.append(own)
+    # Text beside an article is seldom part of it.
+    out[0].append("with article" if "article" in page.tags or "main" in page.tags else "without article")
     return out
 
 
@@ -172,7 +184,9 @@ class Model:
             up_other[i], up_content[i] = a, b = a / total, b / total
             if i:
                 p = parents[i]
-                send_other[i], send_content[i] = x, y = oo * a + oc * b, co * a + cc * b
+                x, y = oo * a + oc * b, co * a + cc * b
+                # As shares of their sum, so that the product of very many neither over- nor underflows.
+                send_other[i], send_content[i] = x, y = x / (x + y), y / (x + y)
                 up_other[p] *= x
                 up_content[p] *= y
                 if up_other[p] + up_content[p] < 1e-200:
@@ -196,7 +210,7 @@ class Model:
         return self.marginals(page.parents, [sum(get(f, 0.0) for f in own) for own in features(page)])[0]
 
 
-def train(pages: tuple[str, ...] = PAGES, rounds: int = 150, rate: float = 0.3, decay: float = 0.002) -> Model:
+def train(pages: tuple[str, ...] = PAGES, rounds: int = 600, rate: float = 0.3, decay: float = 0.0005) -> Model:
     """Fit the model to pages in which ``data-main`` marks the elements with the main text.
 
     Elements within a marked one are content, up to one with ``data-other``. Each round
@@ -205,7 +219,7 @@ def train(pages: tuple[str, ...] = PAGES, rounds: int = 150, rate: float = 0.3,
     examples = []
     for source in pages:
         page = Page(re.sub(r"\sdata-(main|other)\b", r' id="mark-\1"', source))
-        truth = [0] * len(page.tags)
+        truth = [int(re.search(r"<body[^>]*\sdata-main", source) is not None)] + [0] * (len(page.tags) - 1)
         for i in range(1, len(truth)):
             truth[i] = 1 if "mark-main" in page.names[i] else 0 if "mark-other" in page.names[i] else truth[page.parents[i]]
             page.names[i] = re.sub(r"mark-(main|other)", "", page.names[i]).strip()

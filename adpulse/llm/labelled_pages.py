@@ -1,7 +1,8 @@
 """Labelled pages that the content model is trained on.
 
 The pages are made up. ``data-main`` marks elements that hold the main text, and
-``data-other`` marks what lies within them but does not belong to it.
+``data-other`` marks what lies within them but does not belong to it. On the body, ``data-main``
+says that text with no box of its own belongs to the main text.
 """
 
 _LONG = (
@@ -10,6 +11,8 @@ _LONG = (
     "old bridge was closed until engineers had looked at its piers."
 )
 _SHORT = "Work on the bridge begins next week."
+_PLAIN = "These are notes on a walk along the coast. I wrote them down in the evening, before I forgot the names of the bays."
+_NOTES = "We left early and met nobody until noon. Later there were a few anglers, and a dog that followed us home."
 _MENU = "".join(f'<li><a href="/{x}">{x}</a></li>' for x in ("home", "news", "sport", "culture", "contact", "about"))
 _BODY = f"<h1>High water in the valley</h1><p>{_LONG}</p><p>{_SHORT}</p><p><b>{_LONG}</b><br>{_SHORT}</p>"
 
@@ -45,4 +48,27 @@ PAGES = (
     f'<form data-other><p>{_LONG}</p></form><div class="notice" data-other><p>{_LONG}</p></div></article><div class="adbox ads"><p>{_LONG}</p></div></body>',
     # Text without any box of its own.
     f'<body><div class="menu"><ul>{_MENU}</ul></div><div data-main><p>{_LONG}</p><p>{_LONG}</p><p>{_SHORT}</p></div><div class="copyright footer"><p>{_SHORT}</p></div></body>',
+    # Pages that are hardly more than their text.
+    f"<body data-main><h1>A walk</h1><p>{_PLAIN}</p><p>{_NOTES}</p><p>{_PLAIN} {_NOTES}</p></body>",
+    f"<body data-main><p>{_PLAIN}</p></body>",
+    f"<body data-main>{_NOTES}</body>",
+    f"<body data-main><div>{_NOTES}</div></body>",
+    f"<body data-main><div>{_PLAIN}</div><div>{_NOTES}</div></body>",
+    f"<body data-main><div><p>{_NOTES}</p><p>{_PLAIN}</p></div></body>",
+    f'<body data-main><ul class="menu" data-other>{_MENU}</ul><h2>A walk</h2><p>{_PLAIN}</p><p>{_NOTES}</p><div class="footer" data-other><p>{_NOTES}</p></div></body>',
+    f"<body data-main><nav data-other>{_MENU}</nav><h1>A walk</h1><p>{_PLAIN}</p><footer data-other>&copy; Coast News. {_PLAIN}</footer></body>",
+    f"<body data-main><header data-other><p>{_PLAIN}</p></header><p>{_NOTES}</p><aside data-other><p>{_PLAIN}</p></aside><footer data-other><p>{_NOTES}</p></footer></body>",
+    f"<body data-main><p>{_NOTES}</p><form data-other><p>{_SHORT}</p></form><footer data-other>{_SHORT}</footer></body>",
+    f'<body data-main><div class="ad" data-other>{_SHORT}</div><p>{_NOTES}</p><p>{_PLAIN}</p><div class="comments" data-other><p>{_PLAIN}</p></div></body>',
+    f'<body data-main><div class="cookie notice" data-other>{_PLAIN}</div><div class="ad" data-other>{_PLAIN}</div><p>{_PLAIN}</p><div class="sidebar" data-other>{_NOTES}</div></body>',
+    f'<body><nav>{_MENU}</nav><div class="ad">{_NOTES}</div><article data-main><h1>A walk</h1><p>{_SHORT}</p></article><footer>{_PLAIN}</footer></body>',
+    # Links within the text.
+    f'<body><nav>{_MENU}</nav><article data-main><h2><a href="#a">A walk</a></h2><p>{_PLAIN} <a href="/x">More</a></p><p>See <a href="/b">the map</a> and <a href="/c">the tides</a>.</p>'
+    f'<p><a href="/d">The whole report</a></p><p>{_NOTES}</p></article></body>',
+    f'<body data-main><p>{_PLAIN} <a href="/x">More</a></p><p>{_NOTES} See <a href="/b">the map</a>.</p></body>',
+    # Boxes of every other kind with text as long as the article's.
+    f'<body><div class="top menu"><ul>{_MENU}</ul></div><article data-main><h1>A walk</h1><p>{_NOTES}</p><div class="advert" data-other><p>{_PLAIN}</p></div><p>{_PLAIN}</p></article>'
+    f'<aside class="sidebar"><p>{_NOTES}</p></aside><section class="comments"><div class="comment"><p>{_PLAIN}</p></div></section><form><p>{_PLAIN}</p></form><footer>{_SHORT}</footer></body>',
+    f'<body data-main><h1>A walk</h1><p>{_NOTES}</p><div class="advert" data-other><p>{_PLAIN}</p></div><p>{_PLAIN}</p><aside class="sidebar" data-other><p>{_NOTES}</p></aside>'
+    f'<section class="comments" data-other><div class="comment"><p>{_PLAIN}</p></div></section><form data-other><p>{_PLAIN}</p></form></body>',
 )

@@ -1,6 +1,7 @@
 """Name the language of a text by cross-parsing.
 
-For each language a suffix automaton holds every part of its known words. A text is cut
+For each language a suffix automaton holds every part of its labelled texts' unbroken runs of
+letters: words, or whole clauses in languages that put no blanks between words. A text is cut
 into phrases, each the longest part that the automaton knows; a language that knows the
 text's words needs few phrases. The language with the fewest phrases per letter wins.
 """
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from math import log
 
 import numpy as np
@@ -16,11 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Documents of each language that its words are learned from, about.
-SAMPLE = 1000
-#: Words known of each language: the most frequent ones of the sample.
-VOCABULARY = 8000
-LONGEST_WORD = 40
+#: Documents of each language that its words are learned from, about. All their words count.
+SAMPLE = 250
 UNKNOWN = "und"
 #: Words whose phrases a task remembers.
 REMEMBERED = 400_000
@@ -83,15 +82,21 @@ def phrases(text: str, edges: list[dict[str, int]]) -> int:
 
 
 class Parser:
-    """Phrases that a text needs in each language, remembered by word."""
+    """Phrases that a text needs in each language, remembered by word.
+
+    The automata are built when the first text is read, so once in each Python worker.
+    """
 
     def __init__(self, vocabularies: dict[str, dict[str, int]]):
         self.languages = sorted(vocabularies)
-        self.edges = [SuffixAutomaton([f" {w} " for w in sorted(vocabularies[x])]).next for x in self.languages]
         self.words = [vocabularies[x] for x in self.languages]
         self.totals = [sum(v.values()) + 1 for v in self.words]
         self._forget()
 
+    @cached_property
+    def edges(self) -> list[list[dict[str, int]]]:
+        return [SuffixAutomaton([f" {w} " for w in sorted(v)]).next for v in self.words]
+
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
         self.known = np.zeros((1 << 12, 2 * len(self.languages)), np.float32)
@@ -137,10 +142,8 @@ def _slices(text: str) -> Iterator[str]:
         at = to
 
 
-def learn_vocabularies(
-    docs: DataFrame, text: str, language: str, key: str, sample: int = SAMPLE, size: int = VOCABULARY
-) -> dict[str, dict[str, int]]:
-    """The most frequent words of each language, from about ``sample`` documents of each."""
+def learn_vocabularies(docs: DataFrame, text: str, language: str, key: str, sample: int = SAMPLE) -> dict[str, dict[str, int]]:
+    """All words, with their counts, of about ``sample`` whole documents of each language."""
     known = docs.filter(F.col(language).isNotNull() & F.col(text).isNotNull())
     share = F.create_map(
         *[F.lit(x) for r in known.groupBy(language).count().collect() for x in (r[0], min(1.0, sample / r[1]))]
@@ -149,20 +152,14 @@ def learn_vocabularies(
         return {}
     drawn = known.filter(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_003)) < share[F.col(language)] * 1_000_003)
     words = F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")
-    counts = (
-        drawn.select(F.col(language).alias("language"), words)
-        .filter(F.length("word").between(1, LONGEST_WORD))
-        .groupBy("language", "word")
-        .count()
-    )
-    top = counts.groupBy("language").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("count", "word")), asc=False), 1, size).alias("top")
-    )
-    return {r["language"]: {w["word"]: w["count"] for w in r["top"]} for r in top.toLocalIterator()}
+    counts = drawn.select(F.col(language).alias("language"), words).filter("word <> ''").groupBy("language", "word").count()
+    found: dict[str, dict[str, int]] = {}
+    for name, word, count in zip(*counts.toArrow().to_pydict().values(), strict=True):
+        found.setdefault(name, {})[word] = count
+    return found
 
 
-def _name(batches: Iterator[pa.RecordBatch], vocabularies: dict[str, dict[str, int]]) -> Iterator[pa.RecordBatch]:
-    parser = Parser(vocabularies)
+def _name(batches: Iterator[pa.RecordBatch], parser: Parser) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [parser.read(t.as_py() or "") for t in batch["text"]]
         yield pa.RecordBatch.from_arrays(
@@ -182,7 +179,7 @@ def name_languages(
     learned, are ``und`` with a score of 0. Equal phrase counts are decided by how
     frequent the text's words are in each language. Other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(learn_vocabularies(labelled, text, language, key))
+    shared = docs.sparkSession.sparkContext.broadcast(Parser(learn_vocabularies(labelled, text, language, key)))
     kind = docs.schema[key].dataType.simpleString()
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
         lambda x: _name(x, shared.value), f"key {kind}, lang_pred string, score double"

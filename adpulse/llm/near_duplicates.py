@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.components import components, pass_few_rows, saved
@@ -340,8 +340,17 @@ def similar_components(
 def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Keep one document of each component: the one with the smallest key.
 
-    All columns are returned. Texts without words are kept.
+    All columns are returned. Texts without words are kept. Of rows that repeat both key and
+    text, one stays.
     """
     found = similar_components(docs, text, key)
-    kept = found.filter(F.col("component_id").eqNullSafe(F.col(key))).select(F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, F.col(key).cast("long").eqNullSafe(F.col("_kept")), "left_semi")
+    own = F.col(key).cast("long")
+    kept = found.filter(F.col("component_id").eqNullSafe(F.col(key))).groupBy(F.col(key).alias("_kept")).agg(F.count("*").alias("_rows"))
+    kept = saved(kept, "kept-keys")
+    repeated = kept.filter("_rows > 1").select("_kept")
+    if repeated.isEmpty():
+        return docs.join(kept, own.eqNullSafe(F.col("_kept")), "left_semi")
+    once = docs.join(kept.filter("_rows = 1"), own.eqNullSafe(F.col("_kept")), "left_semi")
+    same = Window.partitionBy(own, F.xxhash64(text)).orderBy(F.lit(0))
+    again = docs.join(repeated, own.eqNullSafe(F.col("_kept")), "left_semi").withColumn("_row", F.row_number().over(same))
+    return once.unionByName(again.filter("_row = 1").drop("_row"))

@@ -194,7 +194,7 @@ def fit(rows: list[np.ndarray], good: np.ndarray, rounds: int = 300, rate: float
 def learn_quality(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> QualityModel | None:
     """Learn from the votes on all documents; None if they never tell two kinds apart.
 
-    About ``sample`` documents of either kind, chosen by a hash of their text, train the
+    At most about ``sample`` different texts of either kind, chosen by a hash of the text, train the
     scorer; the rules' trust comes from the votes on every document.
     """
     pass_few_rows(docs)
@@ -223,7 +223,10 @@ def learn_quality(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
     drawn = (
         found.withColumn("own", table[F.col("pattern")])
         .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("own.share") * 1_000_003)
-        .select(F.col("own.good").alias("good"), example("text").alias("slots"))
+        .filter(F.col("text").rlike(r"\S"))
+        .select(F.xxhash64("text").alias("id"), F.col("own.good").alias("good"), example("text").alias("slots"))
+        .groupBy("id").agg(F.first("good").alias("good"), F.first("slots").alias("slots"))  # copies of a text come together
+        .sort("id")
         .toArrow()
     )
     return fit([np.array(x.as_py()) for x in drawn["slots"]], drawn["good"].to_numpy())

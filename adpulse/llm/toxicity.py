@@ -1,13 +1,10 @@
 """Score documents for toxicity with a Kneser-Ney model of toxic and one of ordinary texts.
 
-Both models give a word its own discounted count, then what they know of words with the
-same beginning (counted as Kneser and Ney do, by distinct words rather than uses), and at
-last counts that they share. A rare word thus has nearly the same probability in either
-and says little, while a new form of a known insult still counts. Sequences of two and
-three words that several texts share are counted too, so ordinary words may form a toxic
-expression; what is not known of a sequence follows from its parts. A passage is scored
-by the difference of the two log-likelihoods per word; a text is as toxic as its worst
-passage.
+Both models know expressions of up to three words by the number of texts that hold them. They
+discount these counts as Kneser and Ney do and leave what was taken off, evenly, to all
+expressions that were seen; that count is shared by both models. A rare expression thus has
+nearly the same probability in either and says little, and ordinary words may form a toxic
+expression. A text is as toxic as its worst expression, whatever its length.
 """
 
 from __future__ import annotations
@@ -25,13 +22,10 @@ from pyspark.sql import functions as F
 from adpulse.llm.components import pass_few_rows, saved
 from adpulse.llm.words import ALPHANUMERIC, mix, word_blocks
 
-#: Bytes of a word's beginning that related forms share.
-STEM = 5
-#: Words of a passage.
-PASSAGE = 3
-#: Discounts of word counts and of distinct forms. A word of a single text is no evidence.
-WORD_DISCOUNT = 1.0
-FORM_DISCOUNT = 0.75
+#: Words of the longest expression.
+LONGEST = 3
+#: Taken off each count. An expression of a single text is no evidence.
+DISCOUNT = 1.0
 #: Rows of one block of a look-up table. A task keeps a table of one block; of others it reads
 #: one block after the other, for more words at a time.
 BLOCK_ROWS = 4_000_000
@@ -66,7 +60,7 @@ class Table(NamedTuple):
             path = getattr(block, "_path", None) if len(self.blocks) > 1 else None
             keys, values, filled = block.load_from_path(path) if path else block.value
             byte, bit = _slot(wanted[mine])
-            mine = mine[(filled[byte] & bit) > 0]  # most sequences of a text are unknown
+            mine = mine[(filled[byte] & bit) > 0]  # most expressions are unknown
             if len(mine):
                 at = np.minimum(np.searchsorted(keys, wanted[mine]), len(keys) - 1)
                 found = keys[at] == wanted[mine]
@@ -94,10 +88,9 @@ def shared_table(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> Table:
 
 
 class ToxicityModel(NamedTuple):
-    words: Table
-    stems: Table
-    pairs: Table
-    triples: Table
+    """Log-likelihood ratios of expressions, and the scale that turns a text's into a score."""
+
+    ratios: Table
     slope: float = 1.0
     offset: float = 0.0
 
@@ -133,168 +126,99 @@ def _with_labels(batches: Iterator[pa.RecordBatch], labels: Table) -> Iterator[t
         yield batch["text"].filter(pa.array(found)), toxic[found, 0] > 0
 
 
-_COUNTS = "word long, stem long, toxic long, other long"
-
-
-def _count_words(batches: Iterator[pa.RecordBatch], labels: Table) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts of a batch each word stands."""
-    for texts, toxic in _with_labels(batches, labels):
-        words = word_blocks(texts, ALPHANUMERIC)
-        stems = word_blocks(texts, ALPHANUMERIC, STEM)
-        found = []
-        for (first, end, (hashes, bounds)), (_, _, (stem, _)) in zip(words, stems, strict=True):
-            row = np.repeat(np.arange(first, end), np.diff(bounds))
-            order = np.lexsort((row, hashes))
-            hashes, row, stem = hashes[order], row[order], stem[order]
-            new = np.ones(len(order), dtype=bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
-            found.append((hashes[new], stem[new], toxic[row[new]]))
-        if not found:
-            continue
-        hashes, stem, is_toxic = (np.concatenate(x) for x in zip(*found, strict=True))
-        values, first_at, place = np.unique(hashes, return_index=True, return_inverse=True)
-        bad = np.bincount(place, is_toxic, len(values)).astype(np.int64)
-        every = np.bincount(place, minlength=len(values))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(values.view(np.int64)), pa.array(stem[first_at].view(np.int64)), pa.array(bad), pa.array(every - bad)],
-            ["word", "stem", "toxic", "other"],
-        )
+def _chunks(texts: pa.Array, table: Table | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, words, row bounds) for runs of rows with few enough words to look up at once."""
+    most = MANY_WORDS if table and len(table.blocks) > 1 else CHUNK_WORDS
+    held, first, size = [], 0, 0
+    for _, end, (hashes, bounds) in word_blocks(texts, ALPHANUMERIC):
+        held.append((hashes, bounds[1:] + size))
+        size += len(hashes)
+        if size >= most or end == len(texts):
+            hashes, bounds = (np.concatenate(x) for x in zip(*held, strict=True))
+            yield first, hashes, np.r_[0, bounds]
+            held, first, size = [], end, 0
 
 
-def sequences(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``size`` words from each word on, and whether the text has as many."""
-    out = np.full(len(hashes), size, np.uint64)
-    for k in range(size):
-        out[: len(out) - k] = out[: len(out) - k] * np.uint64(0xD1342543DE82EF95) + hashes[k:]
-    return mix(out), np.arange(len(hashes)) + size <= np.repeat(bounds[1:], np.diff(bounds))
+def expressions(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size: the hash of each word with those before it, and whether the text has as many."""
+    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    keys = hashes
+    for size in range(1, LONGEST + 1):
+        yield size, mix(keys), place >= size - 1
+        keys = keys * np.uint64(0xD1342543DE82EF95)
+        keys[size:] += hashes[:-size]
 
 
-def _count_sequences(labelled: Labelled, size: int, parts: Table | None = None) -> DataFrame:
-    """In how many toxic and other texts each sequence stands, if in two of a kind.
+def _count(batches: Iterator[pa.RecordBatch], labels: Table, known: Table | None) -> Iterator[pa.RecordBatch]:
+    """In how many texts each expression stands: in toxic ones, or in others if it is ``known``.
 
-    A sequence is in no more texts than its ``parts``, the known ones that are a word shorter.
+    Rows without a key have the sum over all expressions of a size.
     """
-
-    labels = labelled.labels
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, toxic in _with_labels(batches, labels):
-            for first, hashes, bounds, _ in _chunks(texts, *([parts] if parts else [])):
-                found, whole = sequences(hashes, bounds, size)
-                if parts is not None:
-                    known = parts.look_up(sequences(hashes, bounds, size - 1)[0])[1]
-                    whole &= known & np.r_[known[1:], False]
-                row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[whole]
-                found = found[whole]
-                order = np.lexsort((row, found))
-                found, row = found[order], row[order]
+    for texts, toxic in _with_labels(batches, labels):
+        texts = texts.filter(pa.array(toxic if known is None else ~toxic))
+        for _, hashes, bounds in _chunks(texts, known):
+            row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            for size, keys, there in expressions(hashes, bounds):
+                found, of = keys[there], row[there]
+                order = np.lexsort((of, found))
+                found, of = found[order], of[order]
                 new = np.ones(len(order), dtype=bool)
-                new[1:] = (found[1:] != found[:-1]) | (row[1:] != row[:-1])
-                values, place = np.unique(found[new], return_inverse=True)
-                bad = np.bincount(place, toxic[first + row[new]], len(values)).astype(np.int64)
-                every = np.bincount(place, minlength=len(values))
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(bad), pa.array(every - bad)], ["key", "toxic", "other"])
-
-    return (
-        labelled.counted().mapInArrow(count, "key long, toxic long, other long")
-        .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).filter("toxic > 1 or other > 1")
-    )
-
+                new[1:] = (found[1:] != found[:-1]) | (of[1:] != of[:-1])
+                values, n = np.unique(found[new], return_counts=True)
+                total = int(n.sum())
+                if known is not None:
+                    wanted = known.look_up(values)[1]
+                    values, n = values[wanted], n[wanted]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([size] * (len(n) + 1), pa.int32()), pa.array([None, *values.view(np.int64).tolist()], pa.int64()), pa.array(np.r_[total, n])],
+                    ["size", "key", "n"],
+                )
+
+
+def _learn_ratios(labelled: Labelled) -> Table | None:
+    """Log-likelihood ratios of all expressions that speak for toxicity; None without toxic texts.
+
+    Those in fewer than two toxic texts have no discounted count there, so they never speak
+    for toxicity more than unknown ones, whose ratio is 0, and need no row.
+    """
 
-def _support(counts: DataFrame, toxic_share: float) -> DataFrame:
-    """How far the discounted counts of a sequence outweigh what its parts say, in either kind.
+    def counted(known: Table | None, name: str) -> tuple[DataFrame, dict[int, int]]:
+        rows = labelled.counted().mapInArrow(partial(_count, labels=labelled.labels, known=known), "size int, key long, n long")
+        rows = saved(rows.groupBy("size", "key").agg(F.sum("n").alias("n")), name)
+        return rows.filter("key is not null"), {r["size"]: r["n"] for r in rows.filter("key is null").collect()}
 
-    The counts are set against those that both kinds share.
-    """
-    both = F.col("toxic") + F.col("other")
-    share = {"toxic": toxic_share, "other": 1 - toxic_share}
-    return counts.select("key", *[(F.greatest(F.col(c) - WORD_DISCOUNT, F.lit(0.0)) / both / max(share[c], 1e-9)).alias(c) for c in share])
-
-
-def _share(count: Column, discount: float, total: float, kinds: float, lower: Column) -> Column:
-    """Interpolated Kneser-Ney: the discounted count, and the discounts dealt by a lower model."""
-    total = max(float(total or 0), 1.0)
-    return F.greatest(count - discount, F.lit(0.0)) / total + discount * max(float(kinds or 0), 1.0) / total * lower
-
-
-def _weights(counts: DataFrame) -> tuple[Table, Table, float]:
-    """Log-likelihood ratios of words and of beginnings of words, and the share of toxic texts in all counts."""
-    stems = saved(
-        counts.groupBy("stem").agg(
-            *[F.sum((F.col(c) > 1).cast("long")).alias(f"{c}_forms") for c in ("toxic", "other")],
-            F.sum(F.col("toxic") + F.col("other")).alias("uses"),
-        ),
-        "stem-counts",
-    )
-    totals = counts.agg(
-        *[F.sum(c).alias(c) for c in ("toxic", "other")], *[F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_kinds") for c in ("toxic", "other")]
-    ).first()
-    forms_of = stems.agg(
-        *[F.sum(f"{c}_forms").alias(c) for c in ("toxic", "other")],
-        *[F.sum((F.col(f"{c}_forms") > 0).cast("long")).alias(f"{c}_kinds") for c in ("toxic", "other")],
-    ).first()
-    together = (F.col("toxic_forms") + F.col("other_forms") + 0.5) / float((forms_of["toxic"] or 0) + (forms_of["other"] or 0) + 1)
-    model = {c: _share(F.col(f"{c}_forms"), FORM_DISCOUNT, forms_of[c], forms_of[f"{c}_kinds"], together) for c in ("toxic", "other")}
-    stems = stems.select("stem", "uses", model["toxic"].alias("toxic_stem"), model["other"].alias("other_stem"))
-
-    def ratio(toxic: Column | float, other: Column | float, within: Column | float) -> Column:
-        lower = {"toxic": F.col("toxic_stem") * within, "other": F.col("other_stem") * within}
-        own = {"toxic": F.lit(toxic), "other": F.lit(other)}
-        p = {c: _share(own[c], WORD_DISCOUNT, totals[c], totals[f"{c}_kinds"], lower[c]) for c in own}
-        return F.log(p["toxic"] / p["other"])
-
-    by_stem = stems.select("stem", ratio(0.0, 0.0, 1.0).alias("weight"))
-    by_word = counts.join(stems, "stem").select(
-        "word", ratio(F.col("toxic"), F.col("other"), (F.col("toxic") + F.col("other")) / F.col("uses")).alias("weight")
-    )
-    return shared_table(by_word), shared_table(by_stem), totals["toxic"] / (totals["toxic"] + totals["other"])
-
-
-def _chunks(texts: pa.Array, *tables: Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, words, row bounds, beginnings of words) for runs of rows with few enough words to look up in the tables at once."""
-    most = MANY_WORDS if any(len(t.blocks) > 1 for t in tables) else CHUNK_WORDS
-    held, first, size = [], 0, 0
-    for (_, end, (hashes, bounds)), (_, _, (stems, _)) in zip(word_blocks(texts, ALPHANUMERIC), word_blocks(texts, ALPHANUMERIC, STEM), strict=True):
-        held.append((hashes, bounds[1:] + size, stems))
-        size += len(hashes)
-        if size >= most or end == len(texts):
-            hashes, bounds, stems = (np.concatenate(x) for x in zip(*held, strict=True))
-            yield first, hashes, np.r_[0, bounds], stems
-            held, first, size = [], end, 0
+    toxic, in_toxic = counted(None, "toxic-counts")
+    if not in_toxic.get(1):
+        return None
+    evidence = toxic.filter("n > 1")
+    other, in_other = counted(shared_table(evidence.select("key", "size")), "other-counts")
+    both = evidence.join(other.select("size", "key", F.col("n").alias("others")), ["size", "key"], "left").fillna(0, "others")
 
+    def ratio(size: int) -> Column:
+        t, o = float(max(in_toxic.get(size, 0), 1)), float(max(in_other.get(size, 0), 1))
+        left = DISCOUNT / t
+        return F.log((F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / t + left) / (F.greatest(F.col("others") - DISCOUNT, F.lit(0.0)) / o + left))
 
-def _with_support(parts: np.ndarray, table: Table, keys: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of sequences, from that of their parts and their own counts."""
-    own, known = table.look_up(keys)
-    half = np.clip(parts[known] / 2, -50, 50)
-    out = parts.copy()
-    out[known] = np.log((own[known, 0] + np.exp(half)) / (own[known, 1] + np.exp(-half)))
-    return out
+    ratios = F.coalesce(*[F.when(F.col("size") == size, ratio(size)) for size in range(1, LONGEST + 1)])
+    return shared_table(both.select("key", ratios.alias("ratio")).filter("ratio > 0"))
 
 
-def worst_passages(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """Per text, the largest log-likelihood ratio per word of a passage; 0 without words."""
+def worst_expressions(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    """Per text, the largest log-likelihood ratio of an expression; 0 if none speaks for toxicity."""
     out = np.zeros(len(texts))
-    for first, hashes, bounds, stems in _chunks(texts, *model[:4]):
-        if not len(hashes):
-            continue
-        found, known = model.words.look_up(hashes)
-        word = found[:, 0].astype(float)
-        word[~known] = model.stems.look_up(stems[~known])[0][:, 0]
-        after = np.r_[word[1:], 0.0]
-        keys, two = sequences(hashes, bounds, 2)
-        pair = np.where(two, _with_support(word + after, model.pairs, keys), word)
-        keys, three = sequences(hashes, bounds, PASSAGE)
-        # The middle word is in both pairs.
-        passage = np.where(three, _with_support(pair + np.r_[pair[1:], 0.0] - after, model.triples, keys), pair)
-        full = np.flatnonzero(np.diff(bounds))
-        out[first + full] = np.maximum.reduceat(passage / PASSAGE, bounds[full])
+    for first, hashes, bounds in _chunks(texts, model.ratios):
+        if len(hashes):
+            ratios = np.zeros(len(hashes))
+            for _, keys, there in expressions(hashes, bounds):
+                np.maximum(ratios, np.where(there, model.ratios.look_up(keys)[0][:, 0], 0.0), out=ratios)
+            full = np.flatnonzero(np.diff(bounds))
+            out[first + full] = np.maximum.reduceat(ratios, bounds[full])
     return out
 
 
-def _fit_scale(values: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def _fit_scale(ratios: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Logistic regression on one feature, by Newton's method with a weak prior."""
-    x = np.stack([values, np.ones_like(values)], axis=1)
+    x = np.c_[ratios, np.ones(len(ratios))]
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -306,7 +230,7 @@ def _fit_scale(values: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tup
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic") -> ToxicityModel | None:
-    """Count the words of documents with a label and weigh them; None without toxic ones.
+    """Count the expressions of documents with a label and weigh them; None without toxic ones.
 
     A fifth of these documents is not counted but sets the scale of scores.
 
@@ -315,30 +239,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     """
     pass_few_rows(docs)
     labelled = Labelled.find(docs, labels, text, key, label)
-    counts = saved(
-        labelled.counted().mapInArrow(partial(_count_words, labels=labelled.labels), _COUNTS)
-        .groupBy("word", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")),
-        "word-counts",
-    )
-    if counts.filter("toxic > 0").isEmpty():
+    ratios = _learn_ratios(labelled)
+    if ratios is None:
         return None
-    words, stems, toxic_share = _weights(counts)
-    pairs = shared_table(_support(_count_sequences(labelled, 2), toxic_share))
-    triples = shared_table(_support(_count_sequences(labelled, PASSAGE, pairs), toxic_share))
-    model = ToxicityModel(words, stems, pairs, triples)
-
-    known = labelled.labels
+    model, labels_of = ToxicityModel(ratios), labelled.labels
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, toxic in _with_labels(batches, known):
-            yield pa.RecordBatch.from_arrays([pa.array(worst_passages(found, model)), pa.array(toxic)], ["x", "y"])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, toxic in _with_labels(batches, labels_of):
+            yield pa.RecordBatch.from_arrays([pa.array(worst_expressions(found, model)), pa.array(toxic)], ["x", "y"])
 
-    scored = labelled.texts.filter("part = 0").select("key", "text").mapInArrow(passages, "x double, y boolean")
-    scale = scored.groupBy(F.round("x", 1).alias("x"), "y").count().toArrow()
+    scored = labelled.texts.filter("part = 0").select("key", "text").mapInArrow(score, "x double, y boolean")
+    scale = scored.groupBy(F.round("x", 2).alias("x"), "y").count().toArrow()
     if len(set(scale["y"].to_pylist())) < 2:
         return model
     x, y, n = (scale[c].to_numpy().astype(float) for c in ("x", "y", "count"))
-    return model._replace(**dict(zip(("slope", "offset"), _fit_scale(x, y, n), strict=True)))
+    # Toxic texts are rare; so that missing one costs more, they weigh as much more as the root of that.
+    n[y > 0] *= np.sqrt(n[y == 0].sum() / n[y > 0].sum())
+    return ToxicityModel(ratios, *_fit_scale(x, y, n))
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> Column:
@@ -351,6 +268,6 @@ def toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        return pa.array(1 / (1 + np.exp(-np.clip(model.slope * worst_passages(column, model) + model.offset, -30, 30))))
+        return pa.array(1 / (1 + np.exp(-np.clip(model.slope * worst_expressions(column, model) + model.offset, -30, 30))))
 
     return score(F.col(text))

@@ -26,6 +26,24 @@ def test_phrases_are_the_longest_known_parts(words, text):
     assert phrases(text, SuffixAutomaton(words).next) == count
 
 
+def test_languages_without_blanks(documents):
+    """Sentences made up from words of each language; no sentence is learned as a whole."""
+    draw = random.Random(5)
+    parts = {
+        "zh": "我们 今天 学习 中文 天气 很好 他们 去 北京 的 图书馆 看书 老师 喜欢 喝茶 明天 可能 下雨".split(),
+        "ja": "私は 今日 東京 へ 行きます 日本語 を 勉強 しました 天気 が いい です 先生 の 本 明日 雨 でしょう".split(),
+        "th": "วันนี้ อากาศ ดี มาก เรา ไป โรงเรียน ครู ชอบ อ่าน หนังสือ พรุ่งนี้ ฝน จะ ตก ที่ กรุงเทพ".split(),
+        "en": [f"{w} " for w in "today we learn the weather is nice they went to a library teacher likes tea tomorrow it may rain".split()],
+    }
+
+    def text(lang):
+        return "".join(draw.choices(parts[lang], k=60))
+
+    langs = sorted(parts) * 10
+    named = name_languages(documents([text(x) for x in langs]), documents([text(x) for x in langs], langs))
+    assert [r.lang_pred for r in named.orderBy("doc_id").collect()] == langs
+
+
 def test_languages(documents):
     draw = random.Random(3)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["ter", "ros", "vel"], "cc": ["шу", "га", "ло"]}

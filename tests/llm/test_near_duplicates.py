@@ -85,3 +85,10 @@ def test_components_of_a_long_chain(spark):
     labels = components(chain)
     assert labels.count() == 501
     assert labels.select("label").distinct().count() == 1
+
+
+def test_repeated_rows_stay_once(documents, prose):
+    docs = documents([prose(40), prose(30), None])
+    twice = docs.unionByName(docs).unionByName(docs.filter("doc_id = 0").selectExpr("9L as doc_id", "text", "lang", "source", "n_chars"))
+    assert sorted(r.doc_id for r in one_of_each(twice).collect()) == [0, 1, 2]
+    assert one_of_each(twice).columns == docs.columns
