@@ -346,8 +346,7 @@ def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     found = similar_components(docs, text, key)
     own = F.col(key).cast("long")
     kept = found.filter(F.col("component_id").eqNullSafe(F.col(key))).groupBy(F.col(key).alias("_kept")).agg(F.count("*").alias("_rows"))
-    kept = saved(kept, "kept-keys")
-    repeated = kept.filter("_rows > 1").select("_kept")
+    repeated = saved(kept.filter("_rows > 1").select("_kept"), "repeated-keys")
     if repeated.isEmpty():
         return docs.join(kept, own.eqNullSafe(F.col("_kept")), "left_semi")
     once = docs.join(kept.filter("_rows = 1"), own.eqNullSafe(F.col("_kept")), "left_semi")
