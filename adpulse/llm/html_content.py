@@ -210,7 +210,7 @@ class Model:
         return self.marginals(page.parents, [sum(get(f, 0.0) for f in own) for own in features(page)])[0]
 
 
-def train(pages: tuple[str, ...] = PAGES, rounds: int = 600, rate: float = 0.3, decay: float = 0.0005) -> Model:
+def train(pages: tuple[str, ...] = PAGES, rounds: int = 900, rate: float = 0.1, decay: float = 0.0005) -> Model:
     """Fit the model to pages in which ``data-main`` marks the elements with the main text.
 
     Elements within a marked one are content, up to one with ``data-other``. Each round
