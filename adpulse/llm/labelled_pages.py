@@ -71,4 +71,7 @@ PAGES = (
     f'<aside class="sidebar"><p>{_NOTES}</p></aside><section class="comments"><div class="comment"><p>{_PLAIN}</p></div></section><form><p>{_PLAIN}</p></form><footer>{_SHORT}</footer></body>',
     f'<body data-main><h1>A walk</h1><p>{_NOTES}</p><div class="advert" data-other><p>{_PLAIN}</p></div><p>{_PLAIN}</p><aside class="sidebar" data-other><p>{_NOTES}</p></aside>'
     f'<section class="comments" data-other><div class="comment"><p>{_PLAIN}</p></div></section><form data-other><p>{_PLAIN}</p></form></body>',
+    # Lists of short items in an article.
+    f"<body><nav>{_MENU}</nav><article data-main><h1>A walk</h1><p>{_PLAIN}</p><ul><li>a map</li><li>warm socks</li><li>bread</li></ul><p>{_NOTES}</p>"
+    f"<ol><li>Bay one</li><li>Bay two</li></ol></article><footer>{_SHORT}</footer></body>",
 )
