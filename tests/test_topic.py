@@ -10,7 +10,8 @@ from adpulse.functions.decode import decode_messages
 from adpulse.jobs import inputs, layers
 from adpulse.operators.quality import arrival_lag, late_events
 from adpulse.schema import ENVELOPE_SCHEMA, EVENT_FIELDS
-from adpulse.sources.topic import read_kafka_topic, write_kafka_topic
+from adpulse.session import new_run_dir
+from adpulse.sources.topic import deal_topic, read_kafka_topic, read_topic_files, write_kafka_topic
 from tests.rows import as_utc, ts
 
 
@@ -88,3 +89,15 @@ def test_arrival_lag_counts_each_hour(spark):
         ts("2025-05-10 10:00:00"): (6, 5, 1, 1, mean, 601.0),
         ts("2025-05-10 12:00:00"): (1, 0, 0, 0, None, None),
     }
+
+
+def test_many_tasks_share_a_full_micro_batch(spark, data_root):
+    run, small = new_run_dir(spark, "test-dealt"), os.path.join(data_root, "sf0.001")
+    deal_topic(spark, f"{small}/ad_messages.parquet", f"{run}/topic", most=40, files=4)
+    seen = []
+    stream = read_topic_files(spark, f"{run}/topic", files=4).writeStream.option("checkpointLocation", f"{run}/c")
+    stream.foreachBatch(lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions()))).trigger(availableNow=True).start().awaitTermination()
+    total = inputs.messages(spark, small).count()
+    assert sum(n for n, _ in seen) == total and max(n for n, _ in seen) <= 40
+    assert len(seen) <= -(-total // 40) + 1
+    assert all(tasks > 1 for n, tasks in seen if n > 10)

@@ -95,6 +95,21 @@ def test_long_runs_keep_no_replaced_dates(spark, suffixes):
     assert len(dates) <= 2 * 2 * len(own[-1].silver)
 
 
+def test_new_rows_are_worked_out_once(spark, suffixes):
+    root, met = new_run_dir(spark, "test-once"), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            met.add(len(part))
+            yield part
+
+    versions.refresh_version(spark, root, "a", spark.createDataFrame(_bronze_rows(31, 50), EVENT_SCHEMA), suffixes)
+    events = spark.createDataFrame(_bronze_rows(32, 50), EVENT_SCHEMA)
+    versions.refresh_version(spark, root, "b", events.mapInPandas(counted, EVENT_SCHEMA), suffixes)
+    assert met.value == events.count()
+    assert not [name for _, names, _ in os.walk(f"{root}/data") for name in names if name.startswith("staged")]
+
+
 def test_no_version_is_an_empty_layer(spark):
     assert versions.read_version(spark, new_run_dir(spark, "none"), "gold").collect() == []
     assert versions.read_all_versions(spark, new_run_dir(spark, "none"), "gold").collect() == []
