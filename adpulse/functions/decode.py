@@ -69,7 +69,9 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         _listed=F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{as_text}>>", STRICT),
         _held=F.from_json(F.concat(F.lit('{"event":'), text, F.lit("}")), f"struct<event: struct<{as_variant}>>", STRICT),
     )
-    texts, values = F.get("_listed", F.lit(0)), F.when(F.size("_listed") == 1, F.col("_held.event"))
+    # In a step of its own: the JVM runs code of more than 8,000 bytes in one method without compiling it.
+    parsed = _once(parsed, keep, _texts=F.get("_listed", F.lit(0)), _values=F.when(F.size("_listed") == 1, F.col("_held.event")))
+    texts, values = F.col("_texts"), F.col("_values")
     fields = {
         name: F.when(values.isNotNull(), F.when(_is_number(values[name]), F.to_json(values[name])).otherwise(texts[name]))
         for name in TEXT_FIELDS

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import types as T
 
 from adpulse.functions.avro import decode_avro, encode_avro
 from adpulse.functions.decode import decode_messages
 from adpulse.functions.encode import encode_json
+from adpulse.jobs import inputs
 from adpulse.operators.drift import payload_fields, schema_drift
 from adpulse.schema import EVENT_FIELDS, EVENT_SCHEMA
+from adpulse.streaming.events import counted_events
+from adpulse.streaming.ingest import validated_rows
 from tests.rows import ts
 
 # Made-up events for the test: NULL fields, empty and non-ASCII text, long
@@ -90,3 +94,12 @@ def test_schema_drift_counts_messages_per_field(spark):
         "Event_ID": (1, False, ["string"]),
     }
 
+
+
+def test_generated_decoding_code_is_small_enough_to_be_compiled(spark, small_dir, capsys):
+    messages = inputs.messages(spark, small_dir)
+    for decoded in (decode_messages(messages), validated_rows(messages), counted_events(messages)):
+        decoded.explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        # The JVM interprets longer methods, which takes twice the time.
+        assert sizes and max(sizes) <= 8000
