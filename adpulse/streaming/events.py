@@ -105,17 +105,40 @@ def _progress_of_others(spark: SparkSession, commits: str, query_id: str) -> Pro
     return _furthest(*found)
 
 
-def _kept_ids(spark: SparkSession, path: str, since: int | None) -> DataFrame | None:
-    """Event ids kept with an event time from ``since`` on; only those dates are listed and read."""
+def _recent_batches(spark: SparkSession, commits: str, end: int, since: int, known: dict[int, Progress]) -> list[int]:
+    """Batches before ``end`` that may hold events from ``since`` on. Progress never falls, so older marks need no look.
+
+    ``known`` keeps marks from call to call.
+    """
+    recent = []
+    for number in range(end - 1, -1, -1):
+        if number not in known:
+            known[number] = _read_mark(spark, f"{commits}/{number}") or Progress()
+        if known[number].event is None or known[number].event < since:
+            break
+        recent.append(number)
+    for number in known.keys() - {*recent}:
+        del known[number]
+    return recent
+
+
+def _kept_ids(spark: SparkSession, path: str, since: int | None, batches: list[str] | None = None) -> DataFrame | None:
+    """Event ids kept with an event time from ``since`` on; only those dates are listed and read.
+
+    Where ``batches`` names the micro-batches that may hold such events, only their files are.
+    """
     p, fs = _fs_path(spark, path)
     if not fs.exists(p):
         return None
     first = "" if since is None else (EPOCH + dt.timedelta(microseconds=since)).date().isoformat()
     folders = [f.getPath() for f in fs.listStatus(p) if f.getPath().getName().startswith("event_date=")]
-    dates = [f.toString() for f in folders if f.getName().removeprefix("event_date=") >= first]
-    if not dates:
+    found = [f.toString() for f in folders if f.getName().removeprefix("event_date=") >= first]
+    if batches is not None:
+        found = [f"{date}/batch_id={batch}" for date in found for batch in batches]
+        found = [folder for folder in found if fs.exists(_fs_path(spark, folder)[0])]
+    if not found:
         return None
-    kept = spark.read.schema("event_id string, timestamp timestamp").option("basePath", path).parquet(*dates)
+    kept = spark.read.schema("event_id string, timestamp timestamp").option("basePath", path).parquet(*found)
     return (kept if since is None else kept.filter(F.col("timestamp") >= F.timestamp_micros(F.lit(since)))).select("event_id")
 
 
@@ -132,9 +155,9 @@ def start_first_arrival_dedup(
     Each micro-batch keeps, per event id, its earliest arrival (message time,
     then partition, then offset), and drops ids already kept with an event
     time inside the watermark horizon (the greatest event time of earlier
-    batches minus ``delay_seconds``); that lookup lists and reads only the
-    recent date partitions, so the work per batch stays bounded. An id whose
-    kept copy lies behind the horizon may be kept again.
+    batches minus ``delay_seconds``); that lookup reads only what the batches
+    since the horizon have kept, so the work per batch stays bounded, however many
+    batches a day has. An id whose kept copy lies behind the horizon may be kept again.
 
     Batch ``n`` of query ``q`` is written below ``event_date=D/batch_id=q-n``
     through a staging folder and then marked in ``_commits/q/n`` with the
@@ -145,6 +168,7 @@ def start_first_arrival_dedup(
     met, ids are looked up in the whole table, and only new ones are added.
     """
     spark = counted.sparkSession
+    marks: dict[int, Progress] = {}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query = query_id(batch)
@@ -161,7 +185,10 @@ def start_first_arrival_dedup(
         first = batch.withColumn("_rn", F.row_number().over(order)).filter("_rn = 1").drop("_rn")
         read_before = None not in (oldest, others.arrival) and oldest <= others.arrival
         horizon = None if read_before or before.event is None else before.event - delay_seconds * 1_000_000
-        kept = _kept_ids(spark, path, horizon)
+        recent = None
+        if horizon is not None and others == Progress():
+            recent = [f"{query}-{n}" for n in _recent_batches(spark, f"{commits}/{query}", batch_id, horizon, marks)]
+        kept = _kept_ids(spark, path, horizon, recent)
         if kept is not None:
             first = first.join(kept, "event_id", "left_anti")
         stage = f"{path}/_stage-{batch_id}-{uuid.uuid4().hex[:12]}"

@@ -241,3 +241,36 @@ def test_click_heavy_addresses_by_hour(spark):
     frame = spark.createDataFrame(rows, "ip_address string, event_type string, timestamp timestamp")
     found = [(r.ip_address, r.events, r.clicks) for r in hourly_click_heavy_ips(frame).collect()]
     assert found == [("10.0.0.1", 6, 3)]
+
+
+def test_dedup_looks_up_only_batches_within_the_horizon(spark, monkeypatch):
+    import json
+    from datetime import timedelta
+
+    from adpulse.schema import ENVELOPE_SCHEMA
+    from adpulse.sources.topic import deal_topic, read_topic_files
+    from adpulse.streaming import events as ev
+    from tests.rows import ts
+
+    # Made-up messages of one day: an event every hour, and a copy of each five minutes later.
+    rows = []
+    for hour in range(6):
+        for minute in (0, 5):
+            at = ts("2025-05-10 10:00:00") + timedelta(hours=hour, minutes=minute)
+            event = {"event_id": f"e{hour}", "ad_id": "a", "event_type": "click", "timestamp": at.isoformat()}
+            rows.append((None, json.dumps(event).encode(), "ad-events", 0, len(rows), at, 0))
+    run = new_run_dir(spark, "test-horizon")
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{run}/stored")
+    deal_topic(spark, f"{run}/stored", f"{run}/topic", most=1)
+    looked_up, find = [], ev._kept_ids
+
+    def note(*args):
+        kept = find(*args)
+        looked_up.append({file.rsplit("/", 2)[1] for file in kept.inputFiles()} if kept else set())
+        return kept
+
+    monkeypatch.setattr(ev, "_kept_ids", note)
+    ev.start_first_arrival_dedup(ev.counted_events(read_topic_files(spark, f"{run}/topic")), f"{run}/kept", f"{run}/c", available_now=True).awaitTermination()
+    kept = spark.read.parquet(f"{run}/kept")
+    assert sorted(r.offset for r in kept.collect()) == [0, 2, 4, 6, 8, 10]
+    assert len(looked_up) == 12 and max(map(len, looked_up)) <= 1
