@@ -80,16 +80,19 @@ def user_erasure(spark: SparkSession, data_dir: str, user_ids: list[str] | None
 
     The layers are built below ``root`` first, unless they are already there.
     """
-    users = spark.createDataFrame([(u,) for u in user_ids], "user_id string") if user_ids is not None else None
     root = root or new_run_dir(spark, "erasure")
     log, suffixes = inputs.bronze(spark, data_dir), inputs.suffixes(spark, data_dir)
-    if users is None:
-        users = top_users(silver_core(log)).select("user_id")
     bronze = Table("bronze", f"{root}/bronze", "event_date", T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())]))
+    silver = silver_core(log)
     if not names_in(spark, f"{root}/gold"):
         log.select(*EVENT_FIELDS, F.to_date("timestamp").alias("event_date")).write.mode("overwrite").partitionBy("event_date").parquet(bronze.path)
         merge.write_silver(merge.stored_silver_rows(bronze.read(spark), suffixes), f"{root}/silver")
-        merge.write_gold(gold_rows(merge.read_stored_silver(spark, f"{root}/silver")), f"{root}/gold")
+        silver = merge.read_stored_silver(spark, f"{root}/silver")
+        merge.write_gold(gold_rows(silver), f"{root}/gold")
+    if user_ids is None:
+        # A short list, fixed before the layers that it may come from change.
+        user_ids = [r.user_id for r in top_users(silver).select("user_id").collect()]
+    users = spark.createDataFrame([(u,) for u in user_ids], "user_id string")
     erase_users(spark, users, bronze, f"{root}/silver", f"{root}/gold", suffixes, f"{root}/stage")
     return merge.read_gold(spark, f"{root}/gold")
 

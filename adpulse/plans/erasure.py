@@ -20,6 +20,7 @@ def erase_users(
     nothing; a run that was stopped is completed by the next one. Tells if anything changed.
     """
     users = users.filter("user_id is not null").select("user_id").distinct().persist()
+    users.count()  # Spark then knows how few they are and sends them to the layers, which need no shuffle.
     held = [users]
     silver = Table("silver", silver_path, "event_date", STORED_SILVER_SCHEMA)
 

@@ -51,13 +51,19 @@ def in_partitions(rows: DataFrame, touched: DataFrame) -> DataFrame:
     return rows.filter(found | F.col(by).isNull() if None in values else found)
 
 
+def staged_rows(spark: SparkSession, stage: str, table: Table) -> DataFrame:
+    """What the touched partitions will hold, in the order in which it was staged.
+
+    Rows were staged file by file from the table, so each task meets few partitions and can
+    write them as they are: nothing needs to be shuffled to keep the number of files low.
+    """
+    return spark.read.schema(table.schema).parquet(f"{stage}/{table.name}/rows")
+
+
 def _replace(spark: SparkSession, stage: str, table: Table) -> None:
-    rows = spark.read.schema(table.schema).parquet(f"{stage}/{table.name}/rows")
+    rows = staged_rows(spark, stage, table)
     touched = spark.read.schema(T.StructType([table.schema[table.by]])).parquet(f"{stage}/{table.name}/touched")
-    (
-        rows.hint("rebalance", table.by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(table.by).parquet(table.path)
-    )
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(table.by).parquet(table.path)
     # Spark leaves partitions alone for which there is no row.
     written = {r[0] for r in rows.select(table.by).distinct().collect()}
     nothing = spark.createDataFrame([], T.StructType([f for f in table.schema if f.name != table.by]))

@@ -192,3 +192,12 @@ def test_erased_users_are_gone_from_every_file(spark, suffixes, monkeypatch, sto
     assert not stored_users(root) & set(users[:3]) and {"U1", "u4", None} <= stored_users(root)
     assert not erase(spark, root, bronze, suffixes, [*users, "nobody"])
     assert layers_of(spark, root) == expected(spark, suffixes, left)
+
+
+def test_erasure_shuffles_no_rows_that_stay(spark, suffixes, capsys):
+    root, bronze = stored_layers(spark, suffixes, _bronze_rows(31, 500))
+    before = {folder: len(names) for folder, _, names in os.walk(bronze.path) if "event_date=" in folder}
+    assert erase(spark, root, bronze, suffixes, ["u1"])
+    staged.staged_rows(spark, f"{root}/stage", bronze).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert all(len(names) <= before[folder] for folder, _, names in os.walk(bronze.path) if "event_date=" in folder)
