@@ -8,9 +8,9 @@ from adpulse.operators.metrics_sql import GOLD_BUILD_SQL, SILVER_EVENTS_SQL, TOP
 AUDIENCE_OVERLAP_SQL = f"""
 WITH silver AS ({SILVER_EVENTS_SQL}),
 shown AS (SELECT ad_id, user_id FROM silver WHERE event_type = 'impression'),
-leading AS (SELECT ad_id FROM shown GROUP BY ad_id ORDER BY count(*) DESC, ad_id LIMIT 50),
-users AS (SELECT DISTINCT ad_id, user_id FROM shown SEMI JOIN leading USING (ad_id) WHERE user_id IS NOT NULL),
-reach AS (SELECT ad_id, count(user_id) AS n FROM leading LEFT JOIN users USING (ad_id) GROUP BY ad_id),
+leaders AS (SELECT ad_id FROM shown GROUP BY ad_id ORDER BY count(*) DESC, ad_id LIMIT 50),
+users AS (SELECT DISTINCT ad_id, user_id FROM shown SEMI JOIN leaders USING (ad_id) WHERE user_id IS NOT NULL),
+reach AS (SELECT ad_id, count(user_id) AS n FROM leaders LEFT JOIN users USING (ad_id) GROUP BY ad_id),
 shared AS (
     SELECT a.ad_id AS ad_a, b.ad_id AS ad_b, count(*) AS n
     FROM users a JOIN users b ON a.user_id = b.user_id AND a.ad_id < b.ad_id GROUP BY 1, 2
