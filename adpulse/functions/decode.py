@@ -22,6 +22,9 @@ def payload_text(value: Column) -> Column:
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+# One object of quoted texts without brackets, backslashes or, outside of quotes, digits: it has no
+# number and ends where its only brace closes. What repeats never backtracks, so long texts need no stack.
+PLAIN_PATTERN = r'^\s*+\{(?:[^"0-9\[\]{}]*+"[^"\\\[\]{}]*+")*+[^"0-9\[\]{}]*+\}\s*+$'
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -29,15 +32,11 @@ def _is_number(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*NUMBER_KINDS)
 
 
-def _event_time(value: Column) -> Column:
+def _event_time(text: Column, value: Column) -> Column:
     """ISO 8601 text or epoch seconds as an instant; anything else is NULL."""
-    text = F.try_variant_get(value, "$", "string")
     seconds = F.try_variant_get(value, "$", "decimal(38,6)")
     micros = (seconds * 1_000_000).cast("decimal(38,0)").try_cast("bigint")
-    is_text = F.schema_of_variant(value) == "STRING"
-    return F.when(is_text & text.rlike(TIME_PATTERN), text.try_cast("timestamp")).when(
-        _is_number(value), F.timestamp_micros(micros)
-    )
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp")).when(_is_number(value), F.timestamp_micros(micros))
 
 
 def _once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
@@ -57,23 +56,27 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
     A payload is read twice: its fields as text, and as variants, which keep long numbers
     exact. Once it stands in a list and once in an object, as the parser passes over what
-    follows the closing bracket: no text after a payload can close both.
+    follows the closing bracket: no text after a payload can close both. Most payloads hold
+    quoted texts only, without numbers or inner brackets: those are read as text alone.
     """
     keep = keep or []
-    text = payload_text(F.col("value"))
-    as_text = ", ".join(f"`{name}`: string" for name in TEXT_FIELDS)
+    as_text = ", ".join(f"`{name}`: string" for name in EVENT_FIELDS)
     as_variant = ", ".join(f"`{name}`: variant" for name in EVENT_FIELDS)
+    text, plain = F.col("_text"), F.col("_plain")
+    read = payload_text(F.col("value"))
+    parsed = _once(messages, keep, _text=read, _plain=F.coalesce(read.rlike(PLAIN_PATTERN), F.lit(False)))
     parsed = _once(
-        messages,
-        keep,
+        parsed,
+        [*keep, "_plain"],
         _listed=F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{as_text}>>", STRICT),
-        _held=F.from_json(F.concat(F.lit('{"event":'), text, F.lit("}")), f"struct<event: struct<{as_variant}>>", STRICT),
+        _held=F.when(~plain, F.from_json(F.concat(F.lit('{"event":'), text, F.lit("}")), f"struct<event: struct<{as_variant}>>", STRICT)),
     )
     # In a step of its own: the JVM runs code of more than 8,000 bytes in one method without compiling it.
-    parsed = _once(parsed, keep, _texts=F.get("_listed", F.lit(0)), _values=F.when(F.size("_listed") == 1, F.col("_held.event")))
+    held = F.when(F.size("_listed") == 1, F.col("_held.event"))
+    is_event = (F.size("_listed") == 1) & (F.col("_plain") | held.isNotNull())
+    parsed = _once(parsed, keep, _texts=F.when(is_event, F.get("_listed", F.lit(0))), _values=held)
     texts, values = F.col("_texts"), F.col("_values")
     fields = {
-        name: F.when(values.isNotNull(), F.when(_is_number(values[name]), F.to_json(values[name])).otherwise(texts[name]))
-        for name in TEXT_FIELDS
+        name: F.when(values.isNotNull() & _is_number(values[name]), F.to_json(values[name])).otherwise(texts[name]) for name in TEXT_FIELDS
     }
-    return _once(parsed, keep, **fields, timestamp=_event_time(values["timestamp"]))
+    return _once(parsed, keep, **fields, timestamp=_event_time(texts["timestamp"], values["timestamp"]))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import re
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.avro import decode_avro, encode_avro
-from adpulse.functions.decode import decode_messages
+from adpulse.functions.decode import PLAIN_PATTERN, decode_messages
 from adpulse.functions.encode import encode_json
 from adpulse.jobs import inputs
 from adpulse.operators.drift import payload_fields, schema_drift
@@ -103,3 +104,28 @@ def test_generated_decoding_code_is_small_enough_to_be_compiled(spark, small_dir
         sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         # The JVM interprets longer methods, which takes twice the time.
         assert sizes and max(sizes) <= 8000
+
+
+def test_plain_payloads_are_told_apart_and_decode_alike(spark):
+    # Made-up payloads, some of them broken on purpose: (payload, is it plain, its event id).
+    payloads = [
+        ('{"event_id": "e1", "timestamp": "2025-05-10T09:59:00Z"}', True, "e1"),
+        (' {"event_id": "e2", "site_url": null}\n', True, "e2"),
+        ('{"event_id": "' + "x" * 200_000 + '"}', True, "x" * 200_000),
+        ('{"event_id": "e3"', False, None),
+        ('{"event_id": "e3",}', True, None),
+        ('{"event_id": 12345678901234567890123}', False, "12345678901234567890123"),
+        ('{"event_id": "e4", "timestamp": 1746871140}', False, "e4"),
+        ('{"event_id": "e5"} {"event_id": "e6"}', False, None),
+        ('{"event_id": "e5"}] x', False, None),
+        ('{"event_id": "a\\"b"}', False, 'a"b'),
+        ('{"event_id": "{e7}"}', False, "{e7}"),
+        (None, None, None),
+    ]
+    rows = [(n, None if text is None else text.encode()) for n, (text, *_) in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, "n int, value binary")
+    plain = messages.select("n", F.col("value").cast("string").rlike(PLAIN_PATTERN)).collect()
+    assert [is_plain for _, is_plain in sorted(plain)] == [is_plain for _, is_plain, _ in payloads]
+    found = {r.n: r for r in decode_messages(messages, keep=["n"]).collect()}
+    assert [found[n].event_id for n in range(len(payloads))] == [event_id for *_, event_id in payloads]
+    assert [n for n, r in found.items() if r.timestamp is not None] == [0, 6]
