@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.decode import decode_messages
+from adpulse.functions.varying import varying
 from adpulse.jobs import inputs, streams
 from adpulse.operators.traffic import compare_alarms, hourly_series, judged_hours
 from adpulse.schema import EVENT_FIELDS
@@ -127,3 +128,23 @@ def test_triggered_stream_takes_what_arrives_until_it_is_told_to_stop(spark, odd
     starts = [r[0] for r in stored.groupBy("batch_id").agg(F.min("batch_start"), F.max("batch_start")).orderBy("batch_id").select("min(batch_start)").collect()]
     assert stored.groupBy("batch_id").agg(F.count_distinct("batch_start").alias("n")).filter("n > 1").isEmpty()
     assert len(starts) == expected and all((b - a).total_seconds() > 1 for a, b in zip(starts[1:], starts[2:]))
+
+
+def test_micro_batches_share_compiled_code(spark, odd_dir):
+    metrics = getattr(spark._jvm.org.apache.spark.metrics.source, "CodegenMetrics$").__getattr__("MODULE$")
+    streams.capped_ingest(spark, odd_dir, max_messages=100).count()
+    before = metrics.METRIC_COMPILATION_TIME().getCount()
+    stored = streams.capped_ingest(spark, odd_dir, max_messages=100)
+    batches = stored.agg({"batch_id": "max"}).first()[0] + 1
+    assert batches > 5
+    assert metrics.METRIC_COMPILATION_TIME().getCount() - before < batches
+
+
+def test_varying_values_stay_out_of_generated_code(spark, capsys):
+    def code(value):
+        spark.range(3).filter(F.col("id") < value).explain("codegen")
+        return capsys.readouterr().out.split("Generated code:", 1)[1]
+
+    assert "987654321" in code(F.lit(987654321))
+    assert "987654321" not in code(varying(F.lit(987654321)))
+    assert [r[0] for r in spark.range(3).filter(F.col("id") < varying(F.lit(2))).collect()] == [0, 1]
