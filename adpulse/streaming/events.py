@@ -26,10 +26,11 @@ import json
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adpulse.functions.varying import varying
 from adpulse.sources.tables import query_id
 from adpulse.streaming.ingest import validated_rows
 
@@ -139,7 +140,7 @@ def _kept_ids(spark: SparkSession, path: str, since: int | None, batches: list[s
     if not found:
         return None
     kept = spark.read.schema("event_id string, timestamp timestamp").option("basePath", path).parquet(*found)
-    return (kept if since is None else kept.filter(F.col("timestamp") >= F.timestamp_micros(F.lit(since)))).select("event_id")
+    return (kept if since is None else kept.filter(F.col("timestamp") >= varying(F.timestamp_micros(F.lit(since))))).select("event_id")
 
 
 def start_first_arrival_dedup(
@@ -177,13 +178,17 @@ def start_first_arrival_dedup(
             return
         others = _progress_of_others(spark, commits, query)
         before = _furthest(others, _read_mark(spark, f"{commits}/{query}/{batch_id - 1}") or Progress())
-        batch = batch.persist()
-        oldest, *newest = batch.agg(
-            F.min(F.unix_micros("ingest_ts")), F.max(F.unix_micros("timestamp")), F.max(F.unix_micros("ingest_ts"))
-        ).first()
+        batch = batch.select(*KEPT_COLUMNS)
+        read_before = False
+        if others.arrival is not None:
+            batch = batch.persist()
+            oldest = batch.agg(F.min(F.unix_micros("ingest_ts"))).first()[0]
+            read_before = oldest is not None and oldest <= others.arrival
+        # Noted while the events are written, so that the messages are decoded once and not kept in between.
+        newest = Observation()
+        met = batch.observe(newest, F.max(F.unix_micros("timestamp")).alias("event"), F.max(F.unix_micros("ingest_ts")).alias("arrival"))
         order = Window.partitionBy("event_id").orderBy("ingest_ts", "partition", "offset")
-        first = batch.withColumn("_rn", F.row_number().over(order)).filter("_rn = 1").drop("_rn")
-        read_before = None not in (oldest, others.arrival) and oldest <= others.arrival
+        first = met.withColumn("_rn", F.row_number().over(order)).filter("_rn = 1").drop("_rn")
         horizon = None if read_before or before.event is None else before.event - delay_seconds * 1_000_000
         recent = None
         if horizon is not None and others == Progress():
@@ -203,7 +208,7 @@ def start_first_arrival_dedup(
                 fs.mkdirs(target_p.getParent())
                 fs.rename(status.getPath(), target_p)
         fs.delete(stage_p, True)
-        _write_mark(spark, f"{commits}/{query}/{batch_id}", _furthest(before, Progress(*newest)))
+        _write_mark(spark, f"{commits}/{query}/{batch_id}", _furthest(before, Progress(**newest.get)))
         batch.unpersist()
 
     writer = counted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)

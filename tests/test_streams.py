@@ -274,3 +274,31 @@ def test_dedup_looks_up_only_batches_within_the_horizon(spark, monkeypatch):
     kept = spark.read.parquet(f"{run}/kept")
     assert sorted(r.offset for r in kept.collect()) == [0, 2, 4, 6, 8, 10]
     assert len(looked_up) == 12 and max(map(len, looked_up)) <= 1
+
+
+def test_dedup_notes_its_progress_without_keeping_the_messages(spark, monkeypatch):
+    import json
+
+    from adpulse.schema import ENVELOPE_SCHEMA
+    from adpulse.sources.files import names_in, read_text
+    from adpulse.sources.topic import read_whole_topic
+    from adpulse.streaming import events as ev
+    from tests.rows import ts
+
+    # Made-up messages: the dropped copy has the greatest event time.
+    rows = []
+    for event_id, minute in (("e1", 0), ("e2", 3), ("e1", 4)):
+        at = ts(f"2025-05-10 10:0{minute}:00")
+        event = {"event_id": event_id, "ad_id": "a", "event_type": "click", "timestamp": at.isoformat()}
+        rows.append((None, json.dumps(event).encode(), "ad-events", 0, len(rows), at, 0))
+    run = new_run_dir(spark, "test-progress")
+    stored = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    stored.write.parquet(f"{run}/topic")
+    kept_in_memory = []
+    monkeypatch.setattr(type(stored), "persist", lambda self, *_: kept_in_memory.append(self) or self)
+    ev.start_first_arrival_dedup(ev.counted_events(read_whole_topic(spark, f"{run}/topic")), f"{run}/kept", f"{run}/c", available_now=True).awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(f"{run}/kept").collect()) == [0, 1]
+    (query,) = names_in(spark, f"{run}/kept/_commits")
+    last = int(ts("2025-05-10 10:04:00").timestamp()) * 1_000_000
+    assert json.loads(read_text(spark, f"{run}/kept/_commits/{query}/0")) == {"event": last, "arrival": last}
+    assert not kept_in_memory
