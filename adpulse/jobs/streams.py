@@ -22,7 +22,7 @@ from adpulse.sources.tables import read_layer
 from adpulse.sources.topic import FILES_PER_TRIGGER, MAX_PER_TRIGGER, deal_topic, read_topic_files, read_whole_topic
 from adpulse.streaming import events as ev
 from adpulse.streaming import ingest, upkeep
-from adpulse.streaming.alarm import JUDGED_HOURS, LOOKBACK, judge_live_hours
+from adpulse.streaming.alarm import JUDGED_HOURS, LOOKBACK, STATE_PARTS, judge_live_hours
 from adpulse.plans.versions import read_version
 
 TOPIC_TABLE = "ad_messages.parquet"
@@ -190,7 +190,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str, most: int = MAX_PE
     run = new_run_dir(spark, "alerts")
     kept_path = _kept_events(spark, data_dir, run, most)
     stream = ev.with_event_watermark(read_layer(spark, kept_path, streaming=True, schema=KEPT_SCHEMA))
-    _run(ev.start_append(judge_live_hours(stream), f"{run}/live", f"{run}/checkpoint", available_now=True))
+    _run(ev.start_append(judge_live_hours(stream), f"{run}/live", f"{run}/checkpoint", available_now=True, state_parts=STATE_PARTS))
     judged = spark.read.schema(JUDGED_HOURS).parquet(f"{run}/live")
     last = judged.agg(F.max("hour_start")).first()[0]
     events = spark.read.schema(KEPT_SCHEMA).parquet(kept_path)

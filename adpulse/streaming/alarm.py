@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 HOUR_MS = 3_600_000
 LOOKBACK = 24
 SIGMAS = 3
+# The state is a count for each open hour and one series; every part of it costs a Python worker in each micro-batch.
+STATE_PARTS = 4
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 JUDGED_HOURS = "hour_start timestamp, events long, baseline_mean double, direction string"
 

@@ -293,12 +293,20 @@ def live_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, available_now: bool,
-                 trigger: str = "10 seconds", partition_by: list[str] | None = None) -> StreamingQuery:
+                 trigger: str = "10 seconds", partition_by: list[str] | None = None,
+                 state_parts: int | None = None) -> StreamingQuery:
+    """Append a stream to a table. ``state_parts`` splits the state of one that keeps little into fewer parts than usual."""
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start(path)
+    conf, parts = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(parts)
+    conf.set(parts, state_parts or usual)
+    try:
+        return writer.start(path)  # takes the settings as they are now
+    finally:
+        conf.set(parts, usual)
 
 
 def final_watermark(query: StreamingQuery) -> dt.datetime:

@@ -302,3 +302,17 @@ def test_dedup_notes_its_progress_without_keeping_the_messages(spark, monkeypatc
     last = int(ts("2025-05-10 10:04:00").timestamp()) * 1_000_000
     assert json.loads(read_text(spark, f"{run}/kept/_commits/{query}/0")) == {"event": last, "arrival": last}
     assert not kept_in_memory
+
+
+def test_a_stream_with_little_state_splits_it_into_few_parts(spark):
+    from adpulse.streaming.events import start_append, with_event_watermark
+    from tests.rows import ts
+
+    run = new_run_dir(spark, "test-state-parts")
+    spark.createDataFrame([(ts("2025-05-10 10:00:00"),)], "timestamp timestamp").write.parquet(f"{run}/events")
+    events = with_event_watermark(spark.readStream.schema("timestamp timestamp").parquet(f"{run}/events"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_append(events.groupBy("timestamp").count(), f"{run}/sink", f"{run}/c", available_now=True, state_parts=2)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
